@@ -23,8 +23,13 @@ def probe_targets(names: DataFrame) -> DataFrame:
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per ``probe_id``; repeated log rows are exact copies."""
-    return attempts.dropDuplicates(["probe_id"])
+    """One row per ``probe_id``.
+
+    Repeated log rows are exact copies, so a whole-row ``distinct`` gives one
+    row per id; unlike ``dropDuplicates`` on the id, it plans as a hash
+    aggregate with map-side combining instead of a sort.
+    """
+    return attempts.distinct()
 
 
 def classify_attempts(attempts: DataFrame) -> DataFrame:

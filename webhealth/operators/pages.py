@@ -37,7 +37,8 @@ def decode_pages(records: DataFrame, distinct: bool = True) -> DataFrame:
     body = F.when(encoded, unwrapped).otherwise(F.col("raw_body"))
     pages = responses.select("record_id", "url", "crawl", "fetched_at",
                              http.decode_text(body, F.col("charset")).alias("html"))
-    return pages.dropDuplicates(["record_id"]) if distinct else pages
+    # Repeated records are exact copies, so whole-row distinct keeps one of each.
+    return pages.distinct() if distinct else pages
 
 
 def extract_anchors(pages: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def page_text(pages: DataFrame) -> DataFrame:
 def preview_json(records: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """A few sampled pages as JSON documents with their text and outlinks."""
     chosen = sample_records(records, n=n, seed=seed).select("record_id")
-    pages = decode_pages(records).join(chosen, "record_id", "left_semi")
+    pages = decode_pages(records.join(F.broadcast(chosen), "record_id", "left_semi"))
     links = (extract_links(pages).groupBy("record_id")
              .agg(F.sort_array(F.collect_list(F.struct("pos", "href"))).alias("outlinks")))
     doc = (page_text(pages).join(pages.select("record_id", "crawl"), "record_id")

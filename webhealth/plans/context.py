@@ -67,8 +67,8 @@ class Pipeline:
 
     @cached_property
     def distinct_links(self) -> DataFrame:
-        """One row per (record_id, pos)."""
-        return self.links.dropDuplicates(["record_id", "pos"])
+        """One row per (record_id, pos); copies of a record give identical links."""
+        return self.links.distinct()
 
     @cached_property
     def apex(self) -> DataFrame:
