@@ -8,9 +8,7 @@ exports) write them below the shared folder (see ``webhealth.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from webhealth.functions.urls import host_of
 from webhealth.operators import domains as D
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
@@ -141,10 +139,53 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.degree_distribution(pairs, D.all_domains(pairs))
 
 
-def page_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct hosts of crawled page URLs (used by reports)."""
-    return Pipeline(spark, data_dir).page_copies.select(host_of("url").alias("host")).distinct()
+# --- reference SQL (DuckDB) over the raw tables, used by the tests -------------
 
+RECORD_COUNT_SQL = """
+WITH r AS (SELECT DISTINCT record_id, split_part(warc_file, '/', 1) AS crawl, warc_type,
+                           content_length FROM warc_records)
+SELECT crawl, warc_type, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(sum(content_length) AS BIGINT) AS n_bytes
+FROM r GROUP BY ALL
+"""
+
+MANIFEST_RECONCILE_SQL = """
+WITH r AS (SELECT DISTINCT record_id, warc_file, octet_length(block) < content_length AS cut
+           FROM warc_records),
+found AS (SELECT warc_file, count(*) AS n_found, count(*) FILTER (WHERE cut) AS n_truncated
+          FROM r GROUP BY warc_file),
+j AS (SELECT coalesce(m.warc_file, f.warc_file) AS warc_file, m.warc_file IS NOT NULL AS listed,
+             m.record_count AS expected, coalesce(f.n_found, 0) AS n_found,
+             coalesce(f.n_truncated, 0) AS n_truncated
+      FROM warc_manifest m FULL OUTER JOIN found f ON m.warc_file = f.warc_file)
+SELECT warc_file, listed, CAST(expected AS INTEGER) AS expected, CAST(n_found AS BIGINT) AS n_found,
+       CAST(n_truncated AS BIGINT) AS n_truncated,
+       CASE WHEN listed AND n_found = 0 THEN 'missing'
+            WHEN NOT listed THEN 'unlisted'
+            WHEN expected IS NOT NULL AND n_found < expected THEN 'short'
+            WHEN n_found > expected THEN 'extra'
+            ELSE 'complete' END AS state
+FROM j
+"""
 
-def html_index_filter() -> F.Column:
-    return (F.col("status") == 200) & (F.col("mime") == "text/html")
+SUFFIX_RULE_PARSE_SQL = r"""
+WITH l AS (SELECT line_no, trim(line) AS t FROM suffix_rules),
+m AS (
+    SELECT l.line_no, l.t,
+           (SELECT count(*) FROM l b WHERE b.t = '// ===BEGIN PRIVATE DOMAINS==='
+                                       AND b.line_no < l.line_no)
+         > (SELECT count(*) FROM l e WHERE e.t = '// ===END PRIVATE DOMAINS==='
+                                       AND e.line_no < l.line_no) AS priv
+    FROM l),
+r AS (
+    SELECT lower(regexp_extract(t, '^(\S+)', 1)) AS rule,
+           CASE WHEN priv THEN 'private' ELSE 'icann' END AS section, line_no
+    FROM m WHERE t <> '' AND NOT starts_with(t, '//'))
+SELECT rule, regexp_replace(rule, '^!', '') AS suffix,
+       CASE WHEN starts_with(rule, '!') THEN 'exception'
+            WHEN starts_with(rule, '*.') THEN 'wildcard' ELSE 'normal' END AS kind,
+       section,
+       CAST(len(string_split(regexp_replace(rule, '^!', ''), '.')) AS INTEGER) AS n_labels,
+       CAST(min(line_no) AS INTEGER) AS line_no
+FROM r GROUP BY rule, section
+"""

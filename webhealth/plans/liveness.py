@@ -187,3 +187,128 @@ def recheck_dead(attempts: DataFrame, targets: DataFrame, transport, campaign: s
     columns = [f.name for f in attempts.schema.fields]
     return attempts.unionByName(new.select(*[F.col(c).cast(attempts.schema[c].dataType)
                                              for c in columns]))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used by the tests -------------
+
+_DISTINCT_ATTEMPTS = "a AS (SELECT DISTINCT * FROM probe_attempts)"
+_ALIVE = "(status IS NOT NULL AND NOT (status BETWEEN 400 AND 599))"
+_FINAL = f"""f AS (
+    SELECT campaign, name, bool_or({_ALIVE}) AS is_alive,
+           CAST(count(*) AS BIGINT) AS n_attempts,
+           min(probed_at) AS first_probed_at, max(probed_at) AS last_probed_at
+    FROM a GROUP BY campaign, name)"""
+
+CLASSIFY_ATTEMPTS_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}
+SELECT probe_id, campaign, pass_name, name, status, error, {_ALIVE} AS is_alive FROM a
+"""
+
+FINAL_LIVENESS_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}, {_FINAL}
+SELECT * FROM f
+"""
+
+RECHECK_RECOVERY_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+per AS (
+    SELECT campaign, name,
+           count(*) FILTER (WHERE pass_name = 'fast') AS n_fast,
+           count(*) FILTER (WHERE pass_name = 'fast' AND {_ALIVE}) AS n_fast_alive,
+           count(*) FILTER (WHERE pass_name = 'recheck') AS n_recheck,
+           count(*) FILTER (WHERE pass_name = 'recheck' AND {_ALIVE}) AS n_recheck_alive
+    FROM a GROUP BY campaign, name),
+c AS (
+    SELECT campaign,
+           CAST(count(*) FILTER (WHERE n_fast > 0 AND n_fast_alive = 0) AS BIGINT) AS n_first_dead,
+           CAST(count(*) FILTER (WHERE n_fast > 0 AND n_fast_alive = 0 AND n_recheck > 0)
+                AS BIGINT) AS n_rechecked,
+           CAST(count(*) FILTER (WHERE n_fast > 0 AND n_fast_alive = 0 AND n_recheck_alive > 0)
+                AS BIGINT) AS n_recovered,
+           count(*) FILTER (WHERE n_fast > 0) AS n_with_fast
+    FROM per GROUP BY campaign)
+SELECT campaign, n_first_dead, n_rechecked, n_recovered,
+       CASE WHEN n_first_dead > 0 THEN n_recovered / n_first_dead END AS recovered_share
+FROM c WHERE n_with_fast > 0
+"""
+
+RECHECK_CANDIDATES_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+c AS (SELECT * FROM a WHERE campaign = '2021-10'),
+per AS (
+    SELECT name,
+           count(*) FILTER (WHERE pass_name = 'fast') AS n_fast,
+           count(*) FILTER (WHERE pass_name = 'fast' AND {_ALIVE}) AS n_fast_alive,
+           count(*) FILTER (WHERE pass_name = 'recheck') AS n_recheck,
+           count(*) FILTER (WHERE pass_name = 'fast' AND coalesce(error, '') <> 'invalid_url')
+               AS n_probeable
+    FROM c GROUP BY name),
+last_fast AS (
+    SELECT name, status AS last_status, error AS last_error FROM (
+        SELECT *, row_number() OVER (PARTITION BY name ORDER BY probed_at DESC, probe_id DESC) AS rn
+        FROM c WHERE pass_name = 'fast') WHERE rn = 1)
+SELECT per.name, last_status, last_error
+FROM per JOIN last_fast USING (name)
+WHERE n_fast > 0 AND n_fast_alive = 0 AND n_recheck = 0 AND n_probeable > 0
+"""
+
+PROBE_ERROR_BREAKDOWN_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}
+SELECT campaign, pass_name,
+       CASE WHEN status IS NOT NULL THEN substr(CAST(status AS VARCHAR), 1, 1) || 'xx'
+            ELSE coalesce(error, 'unknown') END AS outcome,
+       CAST(count(*) AS BIGINT) AS n_attempts, avg(elapsed_ms) AS mean_elapsed_ms
+FROM a GROUP BY ALL
+"""
+
+PROBE_RATE_PER_MINUTE_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}
+SELECT campaign, pass_name, date_trunc('minute', probed_at) AS minute,
+       CAST(count(*) AS BIGINT) AS n_attempts,
+       CAST(count(*) FILTER (WHERE {_ALIVE}) AS BIGINT) AS n_alive
+FROM a GROUP BY ALL
+"""
+
+LIVENESS_CHANGE_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}, {_FINAL},
+b AS (SELECT min(campaign) AS first_c, max(campaign) AS last_c FROM f)
+SELECT x.name, x.is_alive AS was_alive, y.is_alive,
+       CASE WHEN x.is_alive AND NOT y.is_alive THEN 'died'
+            WHEN NOT x.is_alive AND y.is_alive THEN 'revived'
+            WHEN y.is_alive THEN 'stayed_alive' ELSE 'stayed_dead' END AS change
+FROM f x JOIN f y ON x.name = y.name CROSS JOIN b
+WHERE x.campaign = b.first_c AND y.campaign = b.last_c
+"""
+
+PROBE_ACCURACY_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}, {_FINAL},
+starts AS (SELECT campaign, min(probed_at) AS start FROM a GROUP BY campaign),
+v AS (
+    SELECT s.name, s.verified_at, s.is_alive,
+           (SELECT c.campaign FROM starts c WHERE c.start <= s.verified_at
+            ORDER BY c.start DESC LIMIT 1) AS campaign
+    FROM verified_sites s),
+lv AS (
+    SELECT campaign, name, is_alive AS verified_alive FROM (
+        SELECT *, row_number() OVER (PARTITION BY campaign, name
+                                     ORDER BY verified_at DESC, is_alive ASC) AS rn
+        FROM v WHERE campaign IS NOT NULL) WHERE rn = 1),
+j AS (SELECT f.campaign, f.is_alive, lv.verified_alive FROM f JOIN lv USING (campaign, name)),
+g AS (
+    SELECT campaign, CAST(count(*) AS BIGINT) AS n_compared,
+           CAST(count(*) FILTER (WHERE is_alive AND verified_alive) AS BIGINT) AS n_true_alive,
+           CAST(count(*) FILTER (WHERE NOT is_alive AND verified_alive) AS BIGINT) AS n_false_dead,
+           CAST(count(*) FILTER (WHERE is_alive AND NOT verified_alive) AS BIGINT) AS n_false_alive,
+           CAST(count(*) FILTER (WHERE NOT is_alive AND NOT verified_alive) AS BIGINT) AS n_true_dead
+    FROM j GROUP BY campaign)
+SELECT *, CASE WHEN n_true_alive + n_false_dead > 0
+               THEN n_false_dead / (n_true_alive + n_false_dead) END AS false_dead_rate
+FROM g
+"""
+
+LIVENESS_UPSERT_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS}, {_FINAL}
+SELECT name, arg_max(is_alive, campaign) AS is_alive, max(campaign) AS campaign,
+       min(campaign) AS first_seen_campaign, CAST(count(*) AS BIGINT) AS n_campaigns
+FROM f GROUP BY name
+"""
