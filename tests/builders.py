@@ -64,3 +64,25 @@ def rule_lines(*rules: str, private: tuple[str, ...] = ()):
     if private:
         lines += ["// ===BEGIN PRIVATE DOMAINS==="] + list(private) + ["// ===END PRIVATE DOMAINS==="]
     return [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def warc_record_bytes(row) -> bytes:
+    """A WARC/1.0 record for a row built by ``record``."""
+    (record_id, _file, _off, _len, warc_type, url, when, _ip, ctype, _conc, _dig, _clen, block) = row
+    headers = [f"WARC-Type: {warc_type}", f"WARC-Record-ID: {record_id}",
+               f"WARC-Date: {when.strftime('%Y-%m-%dT%H:%M:%SZ')}"]
+    if url is not None:
+        headers.append(f"WARC-Target-URI: {url}")
+    headers += [f"Content-Type: {ctype}", f"Content-Length: {len(block)}"]
+    head = ("WARC/1.0\r\n" + "\r\n".join(headers) + "\r\n\r\n").encode("utf-8")
+    return head + bytes(block) + b"\r\n\r\n"
+
+
+def write_warc(path: str, rows, compress: bool = True, cut_last: int = 0) -> None:
+    """Write rows as a WARC file, one gzip member per record when compressed."""
+    data = b""
+    for row in rows:
+        member = warc_record_bytes(row)
+        data += gzip.compress(member) if compress else member
+    with open(path, "wb") as f:
+        f.write(data[:len(data) - cut_last] if cut_last else data)
