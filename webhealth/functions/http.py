@@ -9,7 +9,7 @@ be read with JVM regular expressions without touching Python.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,26 +88,28 @@ def unwrap_body(body: pd.Series, chunked: pd.Series, gzipped: pd.Series) -> pd.S
     ], dtype=object)
 
 
-def parse_block(block: Column | str = "block") -> dict[str, Column]:
-    """Named columns describing an HTTP response block.
+def with_http_fields(df: DataFrame, block: str = "block") -> DataFrame:
+    """Add ``status, mime, charset, chunked, gzipped, raw_body`` from an HTTP block.
 
-    ``status`` and ``mime`` come from JVM expressions only; ``raw_body`` is the
-    body still in its transfer and content coding.
+    The block is decoded to header text once per row, in a projection; the
+    header fields are then emitted by a one-row ``inline`` generator over
+    that text.  A filter on the fields (status 200, HTML) therefore stays
+    above the generator instead of being pushed down with the header parse
+    inlined into it, which would decode every block several times.  All of
+    it runs as JVM expressions; ``raw_body`` still has its transfer and
+    content coding.
     """
-    block = _col(block)
-    text = block_text(block)
-    end = F.locate(_CRLF2, text)
-    head = F.substring_index(text, _CRLF2, 1)
-    content_type = header_value(head, "Content-Type")
-    raw_body = F.when(end > 0, F.substring(block, end + 4, 2147483647)).otherwise(
-        F.lit(bytearray()))
-    return {
-        "head": head,
-        "status": status_code(head),
-        "content_type": content_type,
-        "mime": media_type(content_type),
-        "charset": charset_param(content_type),
-        "chunked": has_token(header_value(head, "Transfer-Encoding"), "chunked"),
-        "gzipped": has_token(header_value(head, "Content-Encoding"), "(x-)?gzip"),
-        "raw_body": raw_body,
-    }
+    head = F.col("_head")
+    ctype = header_value(head, "Content-Type")
+    fields = F.struct(
+        status_code(head).alias("status"),
+        media_type(ctype).alias("mime"),
+        charset_param(ctype).alias("charset"),
+        has_token(header_value(head, "Transfer-Encoding"), "chunked").alias("chunked"),
+        has_token(header_value(head, "Content-Encoding"), "(x-)?gzip").alias("gzipped"),
+        F.when(F.length(head) < F.length(block),
+               F.substring(block, F.length(head) + 5, F.lit(2147483647)))
+        .otherwise(F.lit(bytearray())).alias("raw_body"))
+    return (df.withColumn("_head", header_text(block))
+            .select("*", F.inline(F.array(fields)))
+            .drop("_head"))

@@ -23,14 +23,11 @@ def decode_pages(records: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False`` keeps repeated copies of a record; callers whose own
     aggregation absorbs copies use it to skip a shuffle of page text.
     """
-    p = http.parse_block("block")
-    responses = (valid_records(records).where(F.col("warc_type") == "response")
-                 .select("record_id", F.col("target_uri").alias("url"), "crawl",
-                         F.col("warc_date").alias("fetched_at"),
-                         p["status"].alias("status"), p["mime"].alias("mime"),
-                         p["charset"].alias("charset"), p["chunked"].alias("chunked"),
-                         p["gzipped"].alias("gzipped"), p["raw_body"].alias("raw_body"))
-                 .where((F.col("status") == 200) & (F.col("mime") == "text/html")))
+    responses = (http.with_http_fields(
+        valid_records(records).where(F.col("warc_type") == "response")
+        .select("record_id", F.col("target_uri").alias("url"), "crawl",
+                F.col("warc_date").alias("fetched_at"), "block"))
+        .where((F.col("status") == 200) & (F.col("mime") == "text/html")))
     encoded = F.col("chunked") | F.col("gzipped")
     unwrapped = http.unwrap_body(F.when(encoded, F.col("raw_body")), F.col("chunked"),
                                  F.col("gzipped"))

@@ -3,7 +3,10 @@
 Validity is a per-row test (narrow, no shuffle).  Repeated records are exact
 copies sharing a ``record_id``; operators that return one row per record
 collapse them, while operators whose own aggregation already absorbs copies
-(distinct domain pairs, for instance) skip that shuffle.
+(distinct domain pairs, for instance) skip that shuffle.  Because copies are
+equal in every column, a whole-row ``distinct`` of a narrow projection (a
+hash aggregate) replaces a sort-based ``dropDuplicates`` wherever the row
+does not carry the payload.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     """One row per malformed record: ``record_id``, ``reason``."""
     return (records.select("record_id", malformed_reason().alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["record_id"]))
+            .distinct())
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -78,17 +81,13 @@ def response_index(records: DataFrame) -> DataFrame:
     Status and media type come from the HTTP header via JVM expressions,
     so building the index never ships a payload to Python.
     """
-    parsed = http.parse_block("block")
-    return (valid_records(records).where(F.col("warc_type") == "response")
-            .select("record_id", "warc_file", "offset",
-                    F.col("member_length").alias("length"),
-                    F.col("target_uri").alias("url"),
-                    F.col("warc_date").alias("ts"),
-                    parsed["status"].alias("status"),
-                    parsed["mime"].alias("mime"),
-                    F.col("payload_digest").alias("digest"),
-                    "crawl")
-            .dropDuplicates(["record_id"]))
+    responses = valid_records(records).where(F.col("warc_type") == "response")
+    return (http.with_http_fields(responses.select(
+        "record_id", "warc_file", "offset", F.col("member_length").alias("length"),
+        F.col("target_uri").alias("url"), F.col("warc_date").alias("ts"),
+        F.col("payload_digest").alias("digest"), "crawl", "block"))
+        .select(*INDEX_COLUMNS, "crawl")
+        .distinct())
 
 
 def html_responses(index: DataFrame, records: DataFrame) -> DataFrame:
@@ -101,9 +100,9 @@ def html_responses(index: DataFrame, records: DataFrame) -> DataFrame:
     payload = (records.select("record_id", "block")
                .join(chosen.select("record_id"), "record_id", "left_semi")
                .dropDuplicates(["record_id"]))
-    parsed = http.parse_block("block")
-    return (chosen.join(payload.select("record_id", F.length(parsed["raw_body"]).cast("bigint")
-                                       .alias("n_body_bytes")), "record_id")
+    sizes = http.with_http_fields(payload).select(
+        "record_id", F.length("raw_body").cast("bigint").alias("n_body_bytes"))
+    return (chosen.join(sizes, "record_id")
             .select("record_id", "warc_file", "offset", "url", "status", "mime", "n_body_bytes"))
 
 
@@ -146,7 +145,7 @@ def sample_records(records: DataFrame, n: int = 100, seed: int = 42) -> DataFram
     """
     candidates = (valid_records(records).where(F.col("warc_type") == "response")
                   .select("record_id", F.col("target_uri").alias("url"), "crawl")
-                  .dropDuplicates(["record_id"]))
+                  .distinct())
     key = F.xxhash64(F.lit(int(seed)), F.col("record_id"))
     return (candidates.withColumn("_key", key)
             .orderBy("_key", "record_id").limit(int(n))
