@@ -1,10 +1,12 @@
 """The domain graph: vertices, edges, label propagation and PageRank.
 
 Both iterative algorithms are driver loops over DataFrames.  The edge table
-is laid out once, hash-partitioned by the join key and persisted, so each
-round shuffles only the (much smaller) per-vertex state.  Every round's
-state is checkpointed to the shared checkpoint folder, which cuts the
-lineage and survives the loss of an executor.
+is written once as a table bucketed by its join key, and every round's
+per-vertex state is written as a table bucketed by vertex id (see
+``KeyedTable``).  Each round therefore shuffles neither the edges nor the
+state for its joins: only the votes (or rank contributions) move.  The
+writes go to the shared folder, which cuts the lineage and survives the
+loss of an executor.
 
 Votes and rank contributions are aggregated in two levels with map-side
 partial aggregation, so a hub linked from millions of sites never has its
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webhealth.functions.urls import sha1_hex
-from webhealth.operators.util import materialize
+from webhealth.operators.util import KeyedTable
 
 
 @dataclass
@@ -53,19 +55,15 @@ def build_graph(pairs: DataFrame) -> Graph:
     return Graph(build_vertices(names), build_edges(pairs))
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def undirected_neighbours(edges: DataFrame) -> DataFrame:
+def undirected_neighbours(edges: DataFrame) -> KeyedTable:
     """``id, nbr``: each edge in both directions, reciprocal pairs kept twice.
 
-    Partitioned by ``nbr`` and persisted: every round joins it to the labels
-    of ``nbr`` without reshuffling the edges.
+    Bucketed by ``nbr``: every round joins it to the labels of ``nbr``
+    without reshuffling the edges.
     """
     both = (edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"))
             .unionByName(edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"))))
-    return both.repartition(_partitions(edges), "nbr").persist()
+    return KeyedTable(both, "nbr", "nbr")
 
 
 def lpa_round(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
@@ -95,19 +93,23 @@ def label_propagation(graph: Graph, max_iter: int = 5, stop_early: bool = True,
     ``(round, n_changed, n_labels)`` tuple per round is appended to it.
     """
     neighbours = undirected_neighbours(graph.edges)
-    labels = materialize(graph.vertices.select("id", F.col("id").alias("label")))
+    state = KeyedTable(graph.vertices.select("id", F.col("id").alias("label")), "id", "labels")
     try:
         for r in range(1, int(max_iter) + 1):
-            state = materialize(lpa_round(neighbours, labels))
-            stats = state.agg(F.count_if(F.col("label") != F.col("old_label")).alias("changed"),
-                              F.count_distinct("label").alias("n_labels")).first()
+            nxt = KeyedTable(lpa_round(neighbours.df, state.df.select("id", "label")), "id",
+                             "labels")
+            state.drop()
+            state = nxt
+            stats = state.df.agg(
+                F.count_if(F.col("label") != F.col("old_label")).alias("changed"),
+                F.count_distinct("label").alias("n_labels")).first()
             if trace is not None:
                 trace.append((r, int(stats["changed"]), int(stats["n_labels"])))
-            labels = state.select("id", "label")
             if stop_early and stats["changed"] == 0:
                 break
     finally:
-        neighbours.unpersist()
+        neighbours.drop()
+    labels = state.release().select("id", "label")
     return graph.vertices.join(labels, "id").select("id", "name", "label")
 
 
@@ -121,22 +123,26 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame
     number of vertices.
     """
     out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
-    weighted = (graph.edges.join(out_degree, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-                .repartition(_partitions(graph.edges), "src").persist())
-    ranks = materialize(graph.vertices.select("id", F.lit(1.0).alias("rank")))
+    weighted = KeyedTable(graph.edges.join(out_degree, "src")
+                          .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
+                          "src", "weighted")
+    ranks = KeyedTable(graph.vertices.select("id", F.lit(1.0).alias("rank")), "id", "ranks")
     try:
         for _ in range(int(max_iter)):
-            inflow = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            current = ranks.df
+            inflow = (weighted.df.join(current.select(F.col("id").alias("src"), "rank"), "src")
                       .groupBy(F.col("dst").alias("id"))
                       .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-            ranks = materialize(
-                ranks.select("id").join(inflow, "id", "left")
+            nxt = KeyedTable(
+                current.select("id").join(inflow, "id", "left")
                 .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0)))
-                        .alias("rank")))
+                        .alias("rank")), "id", "ranks")
+            ranks.drop()
+            ranks = nxt
     finally:
-        weighted.unpersist()
-    totals = ranks.agg(F.sum("rank").alias("total"), F.count("*").alias("n")).first()
+        weighted.drop()
+    final = ranks.release()
+    totals = final.agg(F.sum("rank").alias("total"), F.count("*").alias("n")).first()
     factor = (totals["n"] / totals["total"]) if totals["total"] else 1.0
-    return (graph.vertices.join(ranks, "id")
+    return (graph.vertices.join(final, "id")
             .select("id", "name", (F.col("rank") * F.lit(factor)).alias("rank")))

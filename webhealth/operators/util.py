@@ -27,6 +27,41 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+class KeyedTable:
+    """A table bucketed by one key, written below the shared folder.
+
+    Reading it back, Spark knows the rows are hash-partitioned by the key,
+    so joins and aggregations on that key need no shuffle of this side (a
+    cache or checkpoint does not keep that knowledge across jobs).  Writing
+    it also cuts the lineage, and since the files live in the shared folder,
+    losing an executor loses nothing.  One file is written per bucket.
+    """
+
+    def __init__(self, df: DataFrame, key: str, prefix: str):
+        import uuid
+
+        spark = df.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark = spark
+        self.name = f"webhealth_{prefix}_{uuid.uuid4().hex[:12]}"
+        self.path = "/".join([checkpoint_dir(spark), "webhealth", "tables", self.name])
+        (df.repartition(n, key).write.bucketBy(n, key).format("parquet")
+         .option("path", self.path).saveAsTable(self.name))
+
+    @property
+    def df(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def drop(self) -> None:
+        """Forget the catalog entry; the files stay in the shared folder."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def release(self) -> DataFrame:
+        """The rows read by path, with the catalog entry dropped."""
+        self.drop()
+        return self.spark.read.parquet(self.path)
+
+
 def global_order(*cols) -> Window:
     """A window over all rows; only for frames of a known small size (top-k, crawl ids)."""
     return Window.orderBy(*cols)
