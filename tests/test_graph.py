@@ -89,3 +89,26 @@ def test_hub_votes_two_level(spark):
     leaf_ids = sorted(B.sha1_hex(f"leaf{i}.test") for i in range(2000))
     assert labels["hub.test"] == leaf_ids[0]
     assert all(labels[f"leaf{i}.test"] == hub_id for i in range(2000))
+
+
+def test_hub_split_matches_plain_join(spark):
+    """With a low hub threshold the hub path (broadcast state) gives the same labels."""
+    edges = [(f"v{i}.test", "hub.test") for i in range(60)] + \
+            [(f"v{i}.test", f"v{(i + 1) % 60}.test") for i in range(60)] + [("hub.test", "v3.test")]
+    graph = _graph(spark, edges)
+    ids = {r["name"]: r["id"] for r in graph.vertices.collect()}
+    id_edges = [(ids[a], ids[b]) for a, b in edges]
+    want, _ = B.lpa(sorted(ids.values()), id_edges, rounds=3)
+    old = G.HUB_MIN_ROWS
+    G.HUB_MIN_ROWS = 5
+    try:
+        split = G.undirected_neighbours(graph.edges)
+        assert split.hubs == [ids["hub.test"]]
+        split.drop()
+        got = {r["id"]: r["label"] for r in G.label_propagation(graph, max_iter=3).collect()}
+        ranks = {r["id"]: r["rank"] for r in G.pagerank(graph).collect()}
+    finally:
+        G.HUB_MIN_ROWS = old
+    assert got == want
+    expected = B.pagerank(sorted(ids.values()), id_edges)
+    assert all(abs(ranks[k] - v) < 1e-9 for k, v in expected.items())

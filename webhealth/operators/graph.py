@@ -55,26 +55,75 @@ def build_graph(pairs: DataFrame) -> Graph:
     return Graph(build_vertices(names), build_edges(pairs))
 
 
-def undirected_neighbours(edges: DataFrame) -> KeyedTable:
+# A key is a hub when it has more rows than an average task handles; hubs
+# are at most one per shuffle partition, so their list is a bounded size.
+HUB_MIN_ROWS = 10_000
+
+
+class SplitEdges:
+    """An edge table split by the degree of its join key.
+
+    Rows of ordinary keys go to a table bucketed by the key, joined without
+    a shuffle.  Rows of hub keys (more rows than ``total / partitions`` and
+    than ``HUB_MIN_ROWS``) are stored unbucketed, spread over all tasks, and
+    joined to a broadcast of the hubs' state, so a key holding a third of
+    all edges never lands in one task.  Hubs number at most one per
+    partition, which bounds both the collected list and the broadcast.
+    """
+
+    def __init__(self, df: DataFrame, key: str, spread: str, prefix: str,
+                 min_hub_rows: int | None = None):
+        spark = df.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.key = key
+        degree = df.groupBy(key).agg(F.count("*").alias("n"))
+        total = degree.agg(F.sum("n")).first()[0] or 0
+        floor = HUB_MIN_ROWS if min_hub_rows is None else int(min_hub_rows)
+        threshold = max(floor, -(-total // n))
+        self.hubs = [r[key] for r in degree.where(F.col("n") > threshold).select(key).collect()]
+        is_hub = F.col(key).isin(self.hubs) if self.hubs else F.lit(False)
+        self.light = KeyedTable(df.where(~is_hub), key, prefix)
+        self.heavy = None
+        if self.hubs:
+            # Hub rows are laid out by their other end, evenly over all tasks.
+            self.heavy = KeyedTable(df.where(is_hub), spread, prefix + "hub")
+
+    def join_state(self, state: DataFrame, state_key: str, cols: list[str]) -> DataFrame:
+        """Edges joined to the state of their key (``state_key`` renamed to the key)."""
+        keyed = state.select(F.col(state_key).alias(self.key), *cols)
+        out = self.light.df.join(keyed, self.key)
+        if self.heavy is not None:
+            hub_state = keyed.where(F.col(self.key).isin(self.hubs))
+            out = out.unionByName(self.heavy.df.join(F.broadcast(hub_state), self.key))
+        return out
+
+    def drop(self) -> None:
+        self.light.drop()
+        if self.heavy is not None:
+            self.heavy.drop()
+
+
+def undirected_neighbours(edges: DataFrame) -> SplitEdges:
     """``id, nbr``: each edge in both directions, reciprocal pairs kept twice.
 
-    Bucketed by ``nbr``: every round joins it to the labels of ``nbr``
-    without reshuffling the edges.
+    Split by the degree of ``nbr`` (see ``SplitEdges``): every round joins
+    it to the labels of ``nbr`` without reshuffling the edges.
     """
     both = (edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"))
             .unionByName(edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"))))
-    return KeyedTable(both, "nbr", "nbr")
+    return SplitEdges(both, "nbr", "id", "nbr")
 
 
-def lpa_round(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
+def lpa_round(neighbours: SplitEdges, labels: DataFrame) -> DataFrame:
     """One synchronous round: ``id, label, old_label`` for every vertex.
 
     Each neighbour casts one vote for its label; the label with most votes
     wins, ties to the smallest label; a vertex without neighbours keeps its
     label.  Votes are counted per (vertex, label) first and the winner chosen
-    per vertex second, both with partial aggregation.
+    per vertex second, both with partial aggregation, so a hub's millions of
+    votes are folded inside each task before any shuffle.
     """
-    votes = neighbours.join(labels.select(F.col("id").alias("nbr"), "label"), "nbr")
+    votes = neighbours.join_state(labels, "id", ["label"])
     tally = votes.groupBy("id", "label").agg(F.count("*").alias("n"))
     best = tally.groupBy("id").agg(
         F.min_by("label", F.struct((-F.col("n")).alias("neg_n"), F.col("label"))).alias("new_label"))
@@ -96,7 +145,7 @@ def label_propagation(graph: Graph, max_iter: int = 5, stop_early: bool = True,
     state = KeyedTable(graph.vertices.select("id", F.col("id").alias("label")), "id", "labels")
     try:
         for r in range(1, int(max_iter) + 1):
-            nxt = KeyedTable(lpa_round(neighbours.df, state.df.select("id", "label")), "id",
+            nxt = KeyedTable(lpa_round(neighbours, state.df.select("id", "label")), "id",
                              "labels")
             state.drop()
             state = nxt
@@ -123,14 +172,14 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame
     number of vertices.
     """
     out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
-    weighted = KeyedTable(graph.edges.join(out_degree, "src")
+    weighted = SplitEdges(graph.edges.join(out_degree, "src")
                           .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
-                          "src", "weighted")
+                          "src", "dst", "weighted")
     ranks = KeyedTable(graph.vertices.select("id", F.lit(1.0).alias("rank")), "id", "ranks")
     try:
         for _ in range(int(max_iter)):
             current = ranks.df
-            inflow = (weighted.df.join(current.select(F.col("id").alias("src"), "rank"), "src")
+            inflow = (weighted.join_state(current, "id", ["rank"])
                       .groupBy(F.col("dst").alias("id"))
                       .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
             nxt = KeyedTable(
