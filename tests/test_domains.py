@@ -108,3 +108,17 @@ def test_approx_distinct_domains_close(spark):
     df = spark.createDataFrame(rows, "crawl string, src_domain string, dst_domain string")
     est = D.approx_distinct_domains(df).collect()[0]["n_domains_approx"]
     assert abs(est - 1000) <= 50
+
+
+def test_bundled_public_suffix_list(spark):
+    from webhealth.sources.suffix_list import bundled_rule_lines
+
+    rules = D.parse_suffix_rules(bundled_rule_lines(spark))
+    assert rules.count() > 5000
+    assert rules.where("section = 'private'").count() > 100
+    hosts = spark.createDataFrame([("www.bbc.co.uk",), ("a.b.blogspot.com",), ("www.city.kawasaki.jp",),
+                                   ("x.y.kawasaki.jp",), ("co.uk",)], "host string")
+    got = {r["host"]: r["apex"] for r in D.apex_lookup(hosts, rules).collect()}
+    assert got == {"www.bbc.co.uk": "bbc.co.uk", "a.b.blogspot.com": "b.blogspot.com",
+                   "www.city.kawasaki.jp": "city.kawasaki.jp", "x.y.kawasaki.jp": "x.y.kawasaki.jp",
+                   "co.uk": None}

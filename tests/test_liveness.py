@@ -1,4 +1,4 @@
-"""Probe-log queries against reference SQL, and liveness expressions."""
+"""Probe-log queries against their DuckDB SQL, and liveness expressions."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql):
+def test_query_matches_duckdb_sql(spark, data_root, folder, name, query, sql):
     data_dir = os.path.join(data_root, folder)
     cols, rows = duck_rows(data_dir, sql)
     assert spark_rows(query(spark, data_dir), cols) == norm_rows(cols, rows)

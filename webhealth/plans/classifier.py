@@ -7,7 +7,7 @@ real liveness: per-name attempt outcomes of the campaign, the later
 campaign's verdict, and the site's place in the graph (PageRank and its
 community's health).  Spark ML's logistic regression fits the model on the
 executors; names whose SHA-1 ends in 0-3 are held out from training so the
-model can be judged on them.
+model can be evaluated on them.
 """
 
 from __future__ import annotations

@@ -22,7 +22,8 @@ from webhealth.operators import liveness as L
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
 from webhealth.operators.util import materialize
-from webhealth.sources import tables
+from webhealth.sources import store, tables
+from webhealth.sources.suffix_list import bundled_rule_lines
 
 
 class Pipeline:
@@ -42,7 +43,13 @@ class Pipeline:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return D.parse_suffix_rules(tables.suffix_rules(self.spark, self.data_dir))
+        """Suffix rules of the data folder, or the list bundled with PySpark."""
+        path = tables.table_path(self.data_dir, "suffix_rules")
+        if store.exists(self.spark, path):
+            lines = tables.suffix_rules(self.spark, self.data_dir)
+        else:
+            lines = bundled_rule_lines(self.spark)
+        return D.parse_suffix_rules(lines)
 
     @cached_property
     def attempts(self) -> DataFrame:

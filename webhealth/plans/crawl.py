@@ -139,7 +139,7 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.degree_distribution(pairs, D.all_domains(pairs))
 
 
-# --- reference SQL (DuckDB) over the raw tables, used by the tests -------------
+# --- the same results in DuckDB SQL over the raw tables, used by the tests ------
 
 RECORD_COUNT_SQL = """
 WITH r AS (SELECT DISTINCT record_id, split_part(warc_file, '/', 1) AS crawl, warc_type,

@@ -189,7 +189,7 @@ def recheck_dead(attempts: DataFrame, targets: DataFrame, transport, campaign: s
                                              for c in columns]))
 
 
-# --- reference SQL (DuckDB) over the raw tables, used by the tests -------------
+# --- the same results in DuckDB SQL over the raw tables, used by the tests ------
 
 _DISTINCT_ATTEMPTS = "a AS (SELECT DISTINCT * FROM probe_attempts)"
 _ALIVE = "(status IS NOT NULL AND NOT (status BETWEEN 400 AND 599))"
