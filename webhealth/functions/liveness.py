@@ -36,7 +36,7 @@ def repaired_name(name: Column | str) -> Column:
     'bücher' or '東京' are kept unchanged.
     """
     name = _col(name)
-    as_bytes = F.when(name.rlike(r"^[\x00-\xFF]*$"), F.encode(name, "ISO-8859-1"))
+    as_bytes = F.when(name.rlike(r"^[\x00-\xFF]*\z"), F.encode(name, "ISO-8859-1"))
     recoded = F.try_validate_utf8(as_bytes.cast("string"))
     return F.coalesce(recoded, name)
 
