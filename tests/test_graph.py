@@ -99,8 +99,10 @@ def test_hub_split_matches_plain_join(spark):
     ids = {r["name"]: r["id"] for r in graph.vertices.collect()}
     id_edges = [(ids[a], ids[b]) for a, b in edges]
     want, _ = B.lpa(sorted(ids.values()), id_edges, rounds=3)
-    old = G.HUB_MIN_ROWS
-    G.HUB_MIN_ROWS = 5
+    from webhealth.operators import util
+
+    old = G.HUB_MIN_ROWS, util.ROWS_PER_BUCKET
+    G.HUB_MIN_ROWS, util.ROWS_PER_BUCKET = 5, 10
     try:
         split = G.undirected_neighbours(graph.edges)
         assert split.hubs == [ids["hub.test"]]
@@ -108,7 +110,7 @@ def test_hub_split_matches_plain_join(spark):
         got = {r["id"]: r["label"] for r in G.label_propagation(graph, max_iter=3).collect()}
         ranks = {r["id"]: r["rank"] for r in G.pagerank(graph).collect()}
     finally:
-        G.HUB_MIN_ROWS = old
+        G.HUB_MIN_ROWS, util.ROWS_PER_BUCKET = old
     assert got == want
     expected = B.pagerank(sorted(ids.values()), id_edges)
     assert all(abs(ranks[k] - v) < 1e-9 for k, v in expected.items())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from webhealth.operators import domains as D
 from webhealth.operators import graph as G
 from webhealth.operators import pages as P
-from webhealth.operators.util import KeyedTable
+from webhealth.operators.util import KeyedTable, shuffle_partitions
 
 
 def _plan(df) -> str:
@@ -50,14 +50,15 @@ def test_decode_scan_is_pruned_and_filtered(spark, scratch_dir):
 def test_lpa_round_moves_only_votes(spark):
     edges = spark.createDataFrame([(f"{i:040x}", f"{(i * 7 + 1) % 50:040x}") for i in range(50)],
                                   "src string, dst string").where(F.col("src") != F.col("dst"))
-    neighbours = G.undirected_neighbours(edges)
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    state = KeyedTable(vertices.select("id", F.col("id").alias("label")), "id", "labels")
-    try:
-        plan = _plan(G.lpa_round(neighbours, state.df))
-    finally:
-        neighbours.drop()
-        state.drop()
+    with shuffle_partitions(spark, 4):
+        neighbours = G.undirected_neighbours(edges, buckets=4)
+        vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        state = KeyedTable(vertices.select("id", F.col("id").alias("label")), "id", "labels", 4)
+        try:
+            plan = _plan(G.lpa_round(neighbours, state.df))
+        finally:
+            neighbours.drop()
+            state.drop()
     # Two exchanges: the (vertex, label) tally and the per-vertex winner.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Bucketed: true" in plan

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webhealth.functions.urls import sha1_hex
-from webhealth.operators.util import KeyedTable
+from webhealth.operators.util import KeyedTable, bucket_count, shuffle_partitions
 
 
 @dataclass
@@ -72,21 +72,21 @@ class SplitEdges:
     """
 
     def __init__(self, df: DataFrame, key: str, spread: str, prefix: str,
-                 min_hub_rows: int | None = None):
+                 buckets: int | None = None, min_hub_rows: int | None = None):
         spark = df.sparkSession
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.key = key
         degree = df.groupBy(key).agg(F.count("*").alias("n"))
         total = degree.agg(F.sum("n")).first()[0] or 0
+        n = int(buckets or bucket_count(spark, total))
         floor = HUB_MIN_ROWS if min_hub_rows is None else int(min_hub_rows)
         threshold = max(floor, -(-total // n))
         self.hubs = [r[key] for r in degree.where(F.col("n") > threshold).select(key).collect()]
         is_hub = F.col(key).isin(self.hubs) if self.hubs else F.lit(False)
-        self.light = KeyedTable(df.where(~is_hub), key, prefix)
+        self.light = KeyedTable(df.where(~is_hub), key, prefix, n)
         self.heavy = None
         if self.hubs:
             # Hub rows are laid out by their other end, evenly over all tasks.
-            self.heavy = KeyedTable(df.where(is_hub), spread, prefix + "hub")
+            self.heavy = KeyedTable(df.where(is_hub), spread, prefix + "hub", n)
 
     def join_state(self, state: DataFrame, state_key: str, cols: list[str]) -> DataFrame:
         """Edges joined to the state of their key (``state_key`` renamed to the key)."""
@@ -103,7 +103,7 @@ class SplitEdges:
             self.heavy.drop()
 
 
-def undirected_neighbours(edges: DataFrame) -> SplitEdges:
+def undirected_neighbours(edges: DataFrame, buckets: int | None = None) -> SplitEdges:
     """``id, nbr``: each edge in both directions, reciprocal pairs kept twice.
 
     Split by the degree of ``nbr`` (see ``SplitEdges``): every round joins
@@ -111,7 +111,7 @@ def undirected_neighbours(edges: DataFrame) -> SplitEdges:
     """
     both = (edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"))
             .unionByName(edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"))))
-    return SplitEdges(both, "nbr", "id", "nbr")
+    return SplitEdges(both, "nbr", "id", "nbr", buckets)
 
 
 def lpa_round(neighbours: SplitEdges, labels: DataFrame) -> DataFrame:
@@ -141,23 +141,27 @@ def label_propagation(graph: Graph, max_iter: int = 5, stop_early: bool = True,
     round changes no label.  When ``trace`` is a list, one
     ``(round, n_changed, n_labels)`` tuple per round is appended to it.
     """
-    neighbours = undirected_neighbours(graph.edges)
-    state = KeyedTable(graph.vertices.select("id", F.col("id").alias("label")), "id", "labels")
-    try:
-        for r in range(1, int(max_iter) + 1):
-            nxt = KeyedTable(lpa_round(neighbours, state.df.select("id", "label")), "id",
-                             "labels")
-            state.drop()
-            state = nxt
-            stats = state.df.agg(
-                F.count_if(F.col("label") != F.col("old_label")).alias("changed"),
-                F.count_distinct("label").alias("n_labels")).first()
-            if trace is not None:
-                trace.append((r, int(stats["changed"]), int(stats["n_labels"])))
-            if stop_early and stats["changed"] == 0:
-                break
-    finally:
-        neighbours.drop()
+    spark = graph.edges.sparkSession
+    n = bucket_count(spark, 2 * graph.edges.count())
+    with shuffle_partitions(spark, n):
+        neighbours = undirected_neighbours(graph.edges, n)
+        state = KeyedTable(graph.vertices.select("id", F.col("id").alias("label")), "id",
+                           "labels", n)
+        try:
+            for r in range(1, int(max_iter) + 1):
+                nxt = KeyedTable(lpa_round(neighbours, state.df.select("id", "label")), "id",
+                                 "labels", n)
+                state.drop()
+                state = nxt
+                stats = state.df.agg(
+                    F.count_if(F.col("label") != F.col("old_label")).alias("changed"),
+                    F.count_distinct("label").alias("n_labels")).first()
+                if trace is not None:
+                    trace.append((r, int(stats["changed"]), int(stats["n_labels"])))
+                if stop_early and stats["changed"] == 0:
+                    break
+        finally:
+            neighbours.drop()
     labels = state.release().select("id", "label")
     return graph.vertices.join(labels, "id").select("id", "name", "label")
 
@@ -171,25 +175,27 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame
     redistributed.  After the last round the ranks are scaled to sum to the
     number of vertices.
     """
-    out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
-    weighted = SplitEdges(graph.edges.join(out_degree, "src")
-                          .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
-                          "src", "dst", "weighted")
-    ranks = KeyedTable(graph.vertices.select("id", F.lit(1.0).alias("rank")), "id", "ranks")
-    try:
-        for _ in range(int(max_iter)):
-            current = ranks.df
-            inflow = (weighted.join_state(current, "id", ["rank"])
-                      .groupBy(F.col("dst").alias("id"))
-                      .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-            nxt = KeyedTable(
-                current.select("id").join(inflow, "id", "left")
-                .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0)))
-                        .alias("rank")), "id", "ranks")
-            ranks.drop()
-            ranks = nxt
-    finally:
-        weighted.drop()
+    spark = graph.edges.sparkSession
+    n = bucket_count(spark, graph.edges.count())
+    with shuffle_partitions(spark, n):
+        out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
+        weighted = SplitEdges(graph.edges.join(out_degree, "src")
+                              .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
+                              "src", "dst", "weighted", n)
+        ranks = KeyedTable(graph.vertices.select("id", F.lit(1.0).alias("rank")), "id", "ranks", n)
+        try:
+            for _ in range(int(max_iter)):
+                current = ranks.df
+                inflow = (weighted.join_state(current, "id", ["rank"])
+                          .groupBy(F.col("dst").alias("id"))
+                          .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+                rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))
+                nxt = KeyedTable(current.select("id").join(inflow, "id", "left")
+                                 .select("id", rank.alias("rank")), "id", "ranks", n)
+                ranks.drop()
+                ranks = nxt
+        finally:
+            weighted.drop()
     final = ranks.release()
     totals = final.agg(F.sum("rank").alias("total"), F.count("*").alias("n")).first()
     factor = (totals["n"] / totals["total"]) if totals["total"] else 1.0

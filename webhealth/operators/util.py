@@ -27,6 +27,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(spark, rows: int) -> int:
+    """Buckets for ``rows`` rows: about a million rows (a ~100 MB file) each,
+    at least one, at most ``spark.sql.shuffle.partitions``."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-int(rows) // ROWS_PER_BUCKET)))
+
+
+class shuffle_partitions:
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    Iterative jobs size their partitions from the data (see ``bucket_count``)
+    so every shuffle of a round lines up with the bucketed tables it joins.
+    """
+
+    def __init__(self, spark, n: int):
+        self.spark, self.n, self.old = spark, int(n), None
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        return False
+
+
 class KeyedTable:
     """A table bucketed by one key, written below the shared folder.
 
@@ -37,11 +67,11 @@ class KeyedTable:
     losing an executor loses nothing.  One file is written per bucket.
     """
 
-    def __init__(self, df: DataFrame, key: str, prefix: str):
+    def __init__(self, df: DataFrame, key: str, prefix: str, buckets: int | None = None):
         import uuid
 
         spark = df.sparkSession
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark = spark
         self.name = f"webhealth_{prefix}_{uuid.uuid4().hex[:12]}"
         self.path = "/".join([checkpoint_dir(spark), "webhealth", "tables", self.name])
