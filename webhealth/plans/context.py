@@ -20,7 +20,6 @@ from webhealth.operators import graph as G
 from webhealth.operators import health as HL
 from webhealth.operators import liveness as L
 from webhealth.operators import pages as P
-from webhealth.operators import records as R
 from webhealth.operators.util import materialize
 from webhealth.sources import store, tables
 from webhealth.sources.suffix_list import bundled_rule_lines
@@ -129,19 +128,10 @@ class Pipeline:
     def dead(self, campaign: str = L.FIRST_CAMPAIGN, **limits) -> DataFrame:
         return HL.dead_communities(self.health(campaign), **limits)
 
-    # --- records -------------------------------------------------------
-    @cached_property
-    def valid(self) -> DataFrame:
-        return R.validate_records(self.records)
-
     def vertex_names(self) -> DataFrame:
         return self.graph.vertices.select("name")
 
 
-def pipeline(spark: SparkSession, data_dir: str, **kw) -> Pipeline:
-    return Pipeline(spark, data_dir, **kw)
-
-
 def select_columns(df: DataFrame, columns: str) -> DataFrame:
     """Project and cast to a ``"name type, ..."`` column list."""
     cols = []

@@ -52,18 +52,22 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).pages.select("record_id", "url", "crawl", "fetched_at", "html")
 
 
+# Anchors, links and text are computed on every copy of a record and the
+# small results are deduplicated: copies give identical rows, and the page
+# HTML itself never has to be shuffled to find them.
+
 def extract_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_columns(P.extract_anchors(Pipeline(spark, data_dir).pages),
-                          "record_id string, pos int, anchor string")
+    return select_columns(P.extract_anchors(Pipeline(spark, data_dir).page_copies),
+                          "record_id string, pos int, anchor string").distinct()
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_columns(P.extract_links(Pipeline(spark, data_dir).pages),
-                          "record_id string, url string, pos int, href string")
+    return select_columns(P.extract_links(Pipeline(spark, data_dir).page_copies),
+                          "record_id string, url string, pos int, href string").distinct()
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.page_text(Pipeline(spark, data_dir).pages)
+    return P.page_text(Pipeline(spark, data_dir).page_copies).distinct()
 
 
 def preview_json(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
