@@ -153,9 +153,10 @@ def label_propagation(graph: Graph, max_iter: int = 5, stop_early: bool = True,
                                  "labels", n)
                 state.drop()
                 state = nxt
-                stats = state.df.agg(
-                    F.count_if(F.col("label") != F.col("old_label")).alias("changed"),
-                    F.count_distinct("label").alias("n_labels")).first()
+                measures = [F.count_if(F.col("label") != F.col("old_label")).alias("changed")]
+                if trace is not None:
+                    measures.append(F.count_distinct("label").alias("n_labels"))
+                stats = state.df.agg(*measures).first()
                 if trace is not None:
                     trace.append((r, int(stats["changed"]), int(stats["n_labels"])))
                 if stop_early and stats["changed"] == 0:
