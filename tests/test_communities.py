@@ -112,3 +112,14 @@ def test_health_and_dead_limits(spark):
     assert health["none"]["health"] is None and health["none"]["coverage"] == 0.0
     dead = sorted(r["label"] for r in HL.dead_communities(HL.community_health(status)).collect())
     assert dead == ["14dead", "limit"]
+
+
+def test_dead_site_inlinks(spark):
+    external = spark.createDataFrame([
+        ("r1", "C1", "alive.t", "dead1.t"), ("r1", "C1", "alive.t", "dead2.t"),
+        ("r2", "C1", "other.t", "dead1.t"), ("r3", "C1", "dead2.t", "dead1.t"),
+        ("r4", "C2", "alive.t", "live.t"), ("r5", "C2", "alive.t", "dead2.t")],
+        "record_id string, crawl string, src_domain string, dst_domain string")
+    dead = spark.createDataFrame([("dead1.t",), ("dead2.t",)], "name string")
+    got = {r["crawl"]: tuple(r)[1:] for r in HL.dead_site_inlinks(external, dead).collect()}
+    assert got == {"C1": (3, 2, 2, 2), "C2": (1, 1, 1, 1)}

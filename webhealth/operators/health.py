@@ -89,3 +89,22 @@ def top_ranked_sites(ranks: DataFrame, status: DataFrame, k: int = 20) -> DataFr
     top = util.top_k(ranks.select("id", "name", "rank"), k, order, "position")
     return (top.join(status.select("id", "label", "is_alive"), "id", "left")
             .select("position", "name", "rank", "label", "is_alive").orderBy("position"))
+
+
+def dead_site_inlinks(external: DataFrame, dead_sites: DataFrame) -> DataFrame:
+    """Per crawl, links from sites outside dead communities into dead ones.
+
+    These are the links a search service would demote or drop once a
+    community is known to be dead: ``n_links`` links on ``n_pages`` pages
+    from ``n_linking_domains`` domains, reaching ``n_dead_targets`` dead sites.
+    """
+    dead = dead_sites.select("name").distinct()
+    into_dead = external.join(dead.select(F.col("name").alias("dst_domain")), "dst_domain",
+                              "left_semi")
+    from_alive = into_dead.join(dead.select(F.col("name").alias("src_domain")), "src_domain",
+                                "left_anti")
+    return from_alive.groupBy("crawl").agg(
+        F.count("*").alias("n_links"),
+        F.count_distinct("record_id").alias("n_pages"),
+        F.count_distinct("src_domain").alias("n_linking_domains"),
+        F.count_distinct("dst_domain").alias("n_dead_targets"))

@@ -52,3 +52,13 @@ def top_ranked_sites(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 def community_nodes(spark: SparkSession, data_dir: str,
                     labels: list[str] | None = None) -> DataFrame:
     return C.community_nodes(Pipeline(spark, data_dir).status(), labels)
+
+
+def dead_site_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links per crawl that still point from live parts of the web into dead communities."""
+    from webhealth.operators import domains as D
+
+    p = Pipeline(spark, data_dir)
+    external = D.external_pairs(D.domain_pairs(p.distinct_links, p.apex))
+    dead_sites = p.status().join(p.dead().select("label"), "label", "left_semi")
+    return HL.dead_site_inlinks(external, dead_sites)
