@@ -61,8 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Taken from the session's ``spark.checkpoint.dir`` (or a directory already
-    registered with the SparkContext).  When neither is set, a fresh local
-    folder is created and registered, which is only suitable for local mode.
+    registered with the SparkContext).  When neither is set, a local-mode
+    session gets a fresh local folder; any other master is an error.
     """
     sc = spark.sparkContext
     registered = sc.getCheckpointDir()
@@ -70,6 +70,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return registered.rstrip("/")
     configured = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getConf().get(_CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to storage all executors share (HDFS, S3, ...); "
+                "a machine-local folder would lose checkpoints with the machine")
         configured = tempfile.mkdtemp(prefix="webhealth-ckpt-")
         spark.conf.set(_CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
