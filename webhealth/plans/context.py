@@ -81,10 +81,22 @@ class Pipeline:
         """Apex lookup for every host of a page URL or href."""
         return D.link_apex_table(self.links, self.rules)
 
+    @cached_property
+    def host_pairs(self) -> DataFrame:
+        """Distinct (page host, link host) pairs: the links with repetition folded away.
+
+        A partially aggregated ``distinct`` collapses the many links between
+        the same two hosts inside each task, so the apex joins that follow
+        see one row per host pair instead of one per link.
+        """
+        return (self.links.select("src_host", "dst_host")
+                .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
+                .distinct())
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct external domain pairs, materialised."""
-        external = D.external_pairs(D.domain_pairs(self.links, self.apex))
+        external = D.external_pairs(D.domain_pairs(self.host_pairs, self.apex))
         return materialize(D.distinct_pairs(external))
 
     @cached_property

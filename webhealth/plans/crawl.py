@@ -123,8 +123,10 @@ def dangling_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated domains per crawl; repeated host pairs are folded before the apex joins."""
     p = Pipeline(spark, data_dir)
-    external = D.external_pairs(D.domain_pairs(p.links, p.apex))
+    host_pairs = p.links.select("crawl", "src_host", "dst_host").distinct()
+    external = D.external_pairs(D.domain_pairs(host_pairs, p.apex))
     return D.approx_distinct_domains(external)
 
 
