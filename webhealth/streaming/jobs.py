@@ -184,9 +184,13 @@ def stream_domain_pairs_job(spark: SparkSession, records_path: str, rules: DataF
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         links = P.link_hosts(P.extract_links(P.decode_pages(batch, distinct=False)))
-        apex = D.link_apex_table(links, rules)
-        pairs = D.distinct_pairs(D.external_pairs(D.domain_pairs(links, apex)))
+        host_pairs = (links.select("src_host", "dst_host")
+                      .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
+                      .distinct().persist())
+        apex = D.link_apex_table(host_pairs, rules)
+        pairs = D.distinct_pairs(D.external_pairs(D.domain_pairs(host_pairs, apex)))
         pairs.write.mode("overwrite").parquet(f"{staging}/batch={batch_id:09d}")
+        host_pairs.unpersist()
 
     records = file_stream(spark, records_path, max_files_per_trigger)
     _run(records.writeStream.foreachBatch(extract), f"{out}/checkpoint_extract")
