@@ -91,3 +91,27 @@ def test_unreadable_groups_fail(spark, scratch_dir):
     with pytest.raises(Exception):
         tables.read_groups(spark, os.path.join(scratch_dir, "missing")).collect()
     assert not store.exists(spark, os.path.join(scratch_dir, "missing"))
+
+
+def test_domains_to_liveness_round_trip(spark, scratch_dir):
+    from webhealth.plans.liveness import domains_to_liveness_job, recorded_probe
+
+    vertices = spark.createDataFrame([("id1", "a.test"), ("id2", "b.test"), ("id3", "never.test")],
+                                     "id string, name string")
+    vpath = os.path.join(scratch_dir, "vertices")
+    tables.write_vertices(vertices, vpath)
+    attempts = spark.createDataFrame([
+        T.attempt(1, "a.test", None, "timeout"), T.attempt(2, "a.test", 200, pass_name="recheck"),
+        T.attempt(2, "a.test", 200, pass_name="recheck"), T.attempt(3, "b.test", 404),
+        T.attempt(4, "c.test", 200), T.attempt(5, "b.test", 200, campaign="2021-10")],
+        T.ATTEMPT_SCHEMA)
+    out = domains_to_liveness_job(spark, vpath, recorded_probe(attempts, "2021-04"),
+                                  os.path.join(scratch_dir, "attempts"),
+                                  os.path.join(scratch_dir, "liveness"))
+    assert sorted(tuple(r) for r in out.collect()) == [("a.test", True), ("b.test", False)]
+    stored = spark.read.parquet(os.path.join(scratch_dir, "attempts"))
+    assert stored.count() == 4  # attempts are stored before any verdict is computed
+    header = open([os.path.join(scratch_dir, "liveness", f) for f in
+                   sorted(os.listdir(os.path.join(scratch_dir, "liveness")))
+                   if f.startswith("part-") and f.endswith(".csv")][0]).readline().strip()
+    assert header == "url,isAlive"
