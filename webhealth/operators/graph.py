@@ -72,11 +72,13 @@ class SplitEdges:
     """
 
     def __init__(self, df: DataFrame, key: str, spread: str, prefix: str,
-                 buckets: int | None = None, min_hub_rows: int | None = None):
+                 buckets: int | None = None, min_hub_rows: int | None = None,
+                 total: int | None = None):
         spark = df.sparkSession
         self.key = key
         degree = df.groupBy(key).agg(F.count("*").alias("n"))
-        total = degree.agg(F.sum("n")).first()[0] or 0
+        if total is None:
+            total = degree.agg(F.sum("n")).first()[0] or 0
         n = int(buckets or bucket_count(spark, total))
         floor = HUB_MIN_ROWS if min_hub_rows is None else int(min_hub_rows)
         threshold = max(floor, -(-total // n))
@@ -103,7 +105,8 @@ class SplitEdges:
             self.heavy.drop()
 
 
-def undirected_neighbours(edges: DataFrame, buckets: int | None = None) -> SplitEdges:
+def undirected_neighbours(edges: DataFrame, buckets: int | None = None,
+                          n_edges: int | None = None) -> SplitEdges:
     """``id, nbr``: each edge in both directions, reciprocal pairs kept twice.
 
     Split by the degree of ``nbr`` (see ``SplitEdges``): every round joins
@@ -111,7 +114,8 @@ def undirected_neighbours(edges: DataFrame, buckets: int | None = None) -> Split
     """
     both = (edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"))
             .unionByName(edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"))))
-    return SplitEdges(both, "nbr", "id", "nbr", buckets)
+    total = None if n_edges is None else 2 * n_edges
+    return SplitEdges(both, "nbr", "id", "nbr", buckets, total=total)
 
 
 def lpa_round(neighbours: SplitEdges, labels: DataFrame) -> DataFrame:
@@ -142,9 +146,10 @@ def label_propagation(graph: Graph, max_iter: int = 5, stop_early: bool = True,
     ``(round, n_changed, n_labels)`` tuple per round is appended to it.
     """
     spark = graph.edges.sparkSession
-    n = bucket_count(spark, 2 * graph.edges.count())
+    n_edges = graph.edges.count()
+    n = bucket_count(spark, 2 * n_edges)
     with shuffle_partitions(spark, n):
-        neighbours = undirected_neighbours(graph.edges, n)
+        neighbours = undirected_neighbours(graph.edges, n, n_edges)
         state = KeyedTable(graph.vertices.select("id", F.col("id").alias("label")), "id",
                            "labels", n)
         try:
@@ -177,12 +182,13 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame
     number of vertices.
     """
     spark = graph.edges.sparkSession
-    n = bucket_count(spark, graph.edges.count())
+    n_edges = graph.edges.count()
+    n = bucket_count(spark, n_edges)
     with shuffle_partitions(spark, n):
         out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
         weighted = SplitEdges(graph.edges.join(out_degree, "src")
                               .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
-                              "src", "dst", "weighted", n)
+                              "src", "dst", "weighted", n, total=n_edges)
         ranks = KeyedTable(graph.vertices.select("id", F.lit(1.0).alias("rank")), "id", "ranks", n)
         try:
             for _ in range(int(max_iter)):
