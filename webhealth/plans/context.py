@@ -25,9 +25,19 @@ from webhealth.sources import store, tables
 from webhealth.sources.suffix_list import bundled_rule_lines
 
 
+# Materialised stages shared by the jobs of one Spark application: a stage
+# built from the same input files (same paths, sizes and modification
+# times) with the same parameters is read back instead of rebuilt.  The
+# stages live in the shared checkpoint folder, not in memory.
+_SHARED_STAGES: dict[tuple, DataFrame] = {}
+
+
 class Pipeline:
     """Lazily built stages over the tables of ``data_dir``."""
 
+    # The input tables the crawl stages are built from.
+    crawl_inputs = ("warc_records", "suffix_rules")
+
     def __init__(self, spark: SparkSession, data_dir: str, lpa_rounds: int = 5,
                  pagerank_rounds: int = 10):
         self.spark = spark
@@ -35,6 +45,15 @@ class Pipeline:
         self.lpa_rounds = lpa_rounds
         self.pagerank_rounds = pagerank_rounds
 
+    def _shared(self, stage: str, inputs: tuple[str, ...], params: tuple, build):
+        """A materialised stage, reused across jobs while its inputs are unchanged."""
+        key = (self.spark.sparkContext.applicationId, stage, params,
+               tuple(store.signature(self.spark, tables.table_path(self.data_dir, t))
+                     for t in inputs))
+        if key not in _SHARED_STAGES:
+            _SHARED_STAGES[key] = build()
+        return _SHARED_STAGES[key]
+
     # --- inputs --------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
@@ -96,8 +115,10 @@ class Pipeline:
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct external domain pairs, materialised."""
-        external = D.external_pairs(D.domain_pairs(self.host_pairs, self.apex))
-        return materialize(D.distinct_pairs(external))
+        def build():
+            external = D.external_pairs(D.domain_pairs(self.host_pairs, self.apex))
+            return materialize(D.distinct_pairs(external))
+        return self._shared("pairs", self.crawl_inputs, (), build)
 
     @cached_property
     def graph(self) -> G.Graph:
@@ -105,11 +126,15 @@ class Pipeline:
 
     @cached_property
     def communities(self) -> DataFrame:
-        return materialize(G.label_propagation(self.graph, max_iter=self.lpa_rounds))
+        return self._shared(
+            "communities", self.crawl_inputs, (self.lpa_rounds,),
+            lambda: materialize(G.label_propagation(self.graph, max_iter=self.lpa_rounds)))
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return materialize(G.pagerank(self.graph, max_iter=self.pagerank_rounds))
+        return self._shared(
+            "ranks", self.crawl_inputs, (self.pagerank_rounds,),
+            lambda: materialize(G.pagerank(self.graph, max_iter=self.pagerank_rounds)))
 
     @cached_property
     def crawled(self) -> DataFrame:

@@ -36,6 +36,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names if not n.startswith(".") and not n.endswith(".crc")]
 
 
+def signature(spark: SparkSession, path: str) -> tuple:
+    """``(path, total bytes, latest modification time)`` of a file or folder tree."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return (path, None, None)
+    total, latest = 0, 0
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        total += status.getLen()
+        latest = max(latest, status.getModificationTime())
+    return (path, total, latest)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
