@@ -115,3 +115,44 @@ def test_domains_to_liveness_round_trip(spark, scratch_dir):
                    sorted(os.listdir(os.path.join(scratch_dir, "liveness")))
                    if f.startswith("part-") and f.endswith(".csv")][0]).readline().strip()
     assert header == "url,isAlive"
+
+
+def test_crawl_job_writes_every_export(spark, sf0001, scratch_dir):
+    from webhealth.plans.context import Pipeline
+
+    p = Pipeline(spark, sf0001)
+    out = os.path.join(scratch_dir, "crawl")
+    index = os.path.join(scratch_dir, "index")
+    communities = jobs.run_crawl_job(spark, p.records, p, out, index)
+    n = communities.count()
+    assert store.is_complete(spark, index)
+    vertices = tables.read_csv(spark, f"{out}/vertices", "id string, name string").collect()
+    assert [r["name"] for r in vertices] == sorted(r["name"] for r in vertices) and len(vertices) == n
+    edges = tables.read_csv(spark, f"{out}/edges", "src string, dst string")
+    ids = {r["id"] for r in vertices}
+    assert edges.count() == edges.distinct().count()
+    assert all(r["src"] in ids and r["dst"] in ids and r["src"] != r["dst"] for r in edges.collect())
+    exported = tables.read_csv(spark, f"{out}/communities", "id string, name string, label bigint")
+    assert exported.count() == n
+    groups = tables.read_groups(spark, f"{out}/groups").collect()
+    sizes = [g["size"] for g in groups]
+    assert sizes == sorted(sizes, reverse=True) and sum(sizes) == n
+    assert spark.read.parquet(f"{out}/quarantine").count() >= 0
+
+
+def test_liveness_merge_is_idempotent(spark, scratch_dir):
+    from webhealth.plans.liveness import current_liveness, merge_liveness
+    from webhealth.sources.store import VersionedTable
+
+    table = VersionedTable(spark, os.path.join(scratch_dir, "live"))
+    april = spark.createDataFrame([("a.t", True), ("b.t", False)], "name string, is_alive boolean")
+    october = spark.createDataFrame([("a.t", False), ("c.t", True)], "name string, is_alive boolean")
+    merge_liveness(table, april, "2021-04")
+    merge_liveness(table, october, "2021-10")
+    once = sorted(tuple(r) for r in current_liveness(table).collect())
+    merge_liveness(table, october, "2021-10")
+    merge_liveness(table, april, "2021-04")
+    again = sorted(tuple(r) for r in current_liveness(table).collect())
+    assert once == again == [("a.t", False, "2021-10", "2021-04", 2),
+                             ("b.t", False, "2021-04", "2021-04", 1),
+                             ("c.t", True, "2021-10", "2021-10", 1)]
