@@ -12,6 +12,8 @@ model can be evaluated on them.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -24,7 +26,8 @@ from webhealth.operators import liveness as L
 from webhealth.plans.context import Pipeline
 from webhealth.sources import tables
 
-LABEL_CUTOFF = "2021-07-01 00:00:00"
+# Verdicts before this instant (UTC) label the first campaign's names.
+LABEL_CUTOFF = datetime(2021, 7, 1, tzinfo=timezone.utc)
 
 ERRORS = ("timeout", "dns_failure", "connection_refused", "connection_reset", "tls_error",
           "invalid_url")
@@ -57,9 +60,9 @@ def attempt_features(classified: DataFrame, campaign: str) -> DataFrame:
     return c.groupBy("name").agg(*aggs)
 
 
-def verified_labels(verified: DataFrame, cutoff: str = LABEL_CUTOFF) -> DataFrame:
+def verified_labels(verified: DataFrame, cutoff: datetime = LABEL_CUTOFF) -> DataFrame:
     """``name, label``: latest verdict before ``cutoff``; 'dead' wins ties."""
-    before = verified.where(F.col("verified_at") < F.lit(cutoff).cast("timestamp"))
+    before = verified.where(F.col("verified_at") < F.lit(cutoff))
     return L.latest_verification(before, ["name"]).select(
         "name", F.col("verified_alive").cast("double").alias("label"))
 
