@@ -131,6 +131,21 @@ def domain_pairs(links: DataFrame, apex: DataFrame) -> DataFrame:
     return out.where(F.col("src_domain").isNotNull() & F.col("dst_domain").isNotNull())
 
 
+def host_pair_domains(host_pairs: DataFrame, apex: DataFrame) -> DataFrame:
+    """``src_host, dst_host, src_domain, dst_domain`` for distinct host pairs with two apexes."""
+    return domain_pairs(host_pairs.select("src_host", "dst_host"), apex)
+
+
+def link_domain_pairs(links: DataFrame, pair_domains: DataFrame) -> DataFrame:
+    """Per-link domain pairs through a host-pair lookup: one join of the links.
+
+    Resolving domains on the distinct host pairs first means the (much
+    larger) link table is shuffled once, on the pair of hosts, instead of
+    once per end.
+    """
+    return links.join(pair_domains, ["src_host", "dst_host"])
+
+
 def external_pairs(pairs: DataFrame) -> DataFrame:
     """Links that cross from one apex domain to another."""
     return pairs.where(F.col("src_domain") != F.col("dst_domain"))

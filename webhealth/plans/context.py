@@ -112,12 +112,21 @@ class Pipeline:
                 .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
                 .distinct())
 
+    @cached_property
+    def pair_domains(self) -> DataFrame:
+        """Apex domains of each distinct host pair (both ends resolved)."""
+        return D.host_pair_domains(self.host_pairs, self.apex)
+
+    @cached_property
+    def link_pairs(self) -> DataFrame:
+        """One row per link (record_id, pos) whose two ends have an apex domain."""
+        return D.link_domain_pairs(self.distinct_links, self.pair_domains)
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct external domain pairs, materialised."""
         def build():
-            external = D.external_pairs(D.domain_pairs(self.host_pairs, self.apex))
-            return materialize(D.distinct_pairs(external))
+            return materialize(D.distinct_pairs(D.external_pairs(self.pair_domains)))
         return self._shared("pairs", self.crawl_inputs, (), build)
 
     @cached_property

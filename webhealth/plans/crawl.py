@@ -91,13 +91,11 @@ def _pairs_columns(df: DataFrame) -> DataFrame:
 
 
 def domain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return _pairs_columns(D.domain_pairs(p.distinct_links, p.apex))
+    return _pairs_columns(Pipeline(spark, data_dir).link_pairs)
 
 
 def external_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return _pairs_columns(D.external_pairs(D.domain_pairs(p.distinct_links, p.apex)))
+    return _pairs_columns(D.external_pairs(Pipeline(spark, data_dir).link_pairs))
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +129,7 @@ def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_inlinked(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    external = D.external_pairs(D.domain_pairs(p.distinct_links, p.apex))
+    external = D.external_pairs(Pipeline(spark, data_dir).link_pairs)
     return D.approx_top_inlinked(external, k=k)
 
 

@@ -59,6 +59,6 @@ def dead_site_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     from webhealth.operators import domains as D
 
     p = Pipeline(spark, data_dir)
-    external = D.external_pairs(D.domain_pairs(p.distinct_links, p.apex))
+    external = D.external_pairs(p.link_pairs)
     dead_sites = p.status().join(p.dead().select("label"), "label", "left_semi")
     return HL.dead_site_inlinks(external, dead_sites)
