@@ -18,6 +18,7 @@ CASES = [
     ("recheck_recovery", liveness.recheck_recovery, liveness.RECHECK_RECOVERY_SQL),
     ("recheck_candidates", liveness.recheck_candidates, liveness.RECHECK_CANDIDATES_SQL),
     ("probe_error_breakdown", liveness.probe_error_breakdown, liveness.PROBE_ERROR_BREAKDOWN_SQL),
+    ("probe_retry_policy", liveness.probe_retry_policy, liveness.PROBE_RETRY_POLICY_SQL),
     ("probe_rate_per_minute", liveness.probe_rate_per_minute, liveness.PROBE_RATE_PER_MINUTE_SQL),
     ("liveness_change", liveness.liveness_change, liveness.LIVENESS_CHANGE_SQL),
     ("probe_accuracy", liveness.probe_accuracy, liveness.PROBE_ACCURACY_SQL),

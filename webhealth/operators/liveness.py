@@ -182,3 +182,26 @@ def probe_coverage_gaps(graph_names: DataFrame, attempts: DataFrame,
     return (both.where(F.col("probed").isNull() | F.col("in_graph").isNull())
             .select("name", F.when(F.col("probed").isNull(), "unprobed")
                     .otherwise("not_in_graph").alias("gap")))
+
+
+def recheck_by_failure(classified: DataFrame) -> DataFrame:
+    """Per campaign and fast-pass failure class: how often a recheck overturns it.
+
+    A name counts under the outcome class of its latest fast attempt (by
+    ``probed_at``, ties to the greater ``probe_id``) when all its fast
+    attempts failed.  ``recovered_share`` is over the rechecked names, so a
+    stopped recheck run does not bias it; it tells which failure classes
+    deserve a slow second attempt.
+    """
+    per_name = _per_name_passes(classified)
+    first_dead = (F.col("n_fast") > 0) & (F.col("n_fast_alive") == 0)
+    outcome = outcome_class(F.col("last_fast.status"), F.col("last_fast.error"))
+    out = (per_name.where(first_dead).withColumn("fast_outcome", outcome)
+           .groupBy("campaign", "fast_outcome")
+           .agg(F.count("*").alias("n_names"),
+                F.count_if(F.col("n_recheck") > 0).alias("n_rechecked"),
+                F.count_if(F.col("n_recheck_alive") > 0).alias("n_recovered")))
+    return out.withColumn(
+        "recovered_share",
+        F.try_divide(F.col("n_recovered").cast("double"),
+                     F.when(F.col("n_rechecked") > 0, F.col("n_rechecked"))))

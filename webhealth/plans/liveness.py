@@ -40,6 +40,11 @@ def recheck_candidates(spark: SparkSession, data_dir: str, campaign: str = "2021
     return L.recheck_candidates(L.classify_attempts(_attempts(spark, data_dir)), campaign)
 
 
+def probe_retry_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fast-pass failure classes a slow recheck tends to overturn, per campaign."""
+    return L.recheck_by_failure(L.classify_attempts(_attempts(spark, data_dir)))
+
+
 def probe_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.probe_error_breakdown(_attempts(spark, data_dir))
 
@@ -252,6 +257,32 @@ FROM per JOIN last_fast USING (name)
 WHERE n_fast > 0 AND n_fast_alive = 0 AND n_recheck = 0 AND n_probeable > 0
 """
 
+PROBE_RETRY_POLICY_SQL = f"""
+WITH {_DISTINCT_ATTEMPTS},
+per AS (
+    SELECT campaign, name,
+           count(*) FILTER (WHERE pass_name = 'fast') AS n_fast,
+           count(*) FILTER (WHERE pass_name = 'fast' AND {_ALIVE}) AS n_fast_alive,
+           count(*) FILTER (WHERE pass_name = 'recheck') AS n_recheck,
+           count(*) FILTER (WHERE pass_name = 'recheck' AND {_ALIVE}) AS n_recheck_alive
+    FROM a GROUP BY campaign, name),
+last_fast AS (
+    SELECT campaign, name,
+           CASE WHEN status IS NOT NULL THEN substr(CAST(status AS VARCHAR), 1, 1) || 'xx'
+                ELSE coalesce(error, 'unknown') END AS fast_outcome
+    FROM (SELECT *, row_number() OVER (PARTITION BY campaign, name
+                                       ORDER BY probed_at DESC, probe_id DESC) AS rn
+          FROM a WHERE pass_name = 'fast') WHERE rn = 1),
+g AS (
+    SELECT campaign, fast_outcome, CAST(count(*) AS BIGINT) AS n_names,
+           CAST(count(*) FILTER (WHERE n_recheck > 0) AS BIGINT) AS n_rechecked,
+           CAST(count(*) FILTER (WHERE n_recheck_alive > 0) AS BIGINT) AS n_recovered
+    FROM per JOIN last_fast USING (campaign, name)
+    WHERE n_fast > 0 AND n_fast_alive = 0
+    GROUP BY campaign, fast_outcome)
+SELECT *, CASE WHEN n_rechecked > 0 THEN n_recovered / n_rechecked END AS recovered_share FROM g
+"""
+
 PROBE_ERROR_BREAKDOWN_SQL = f"""
 WITH {_DISTINCT_ATTEMPTS}
 SELECT campaign, pass_name,
