@@ -62,3 +62,22 @@ def test_lpa_round_moves_only_votes(spark):
     # Two exchanges: the (vertex, label) tally and the per-vertex winner.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Bucketed: true" in plan
+
+
+def test_link_table_is_shuffled_once_for_link_pairs(spark):
+    rules = D.parse_suffix_rules(spark.createDataFrame(T.rule_lines("test"), "line_no int, line string"))
+    links = P.link_hosts(P.extract_links(_pages(spark)))
+    host_pairs = (links.select("src_host", "dst_host")
+                  .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull()).distinct())
+    pair_domains = D.host_pair_domains(host_pairs, D.link_apex_table(links, rules))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(D.link_domain_pairs(links, pair_domains))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # The join of the links to the resolved host pairs shuffles the links once,
+    # on both hosts; the link side is never shuffled by a single host.
+    assert "hashpartitioning(src_host" in plan
+    top_join = plan.split("SortMergeJoin")[1].split("\n")[0]
+    assert "src_host" in top_join and "dst_host" in top_join
