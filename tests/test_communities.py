@@ -123,3 +123,16 @@ def test_dead_site_inlinks(spark):
     dead = spark.createDataFrame([("dead1.t",), ("dead2.t",)], "name string")
     got = {r["crawl"]: tuple(r)[1:] for r in HL.dead_site_inlinks(external, dead).collect()}
     assert got == {"C1": (3, 2, 2, 2), "C2": (1, 1, 1, 1)}
+
+
+def test_community_purity(spark):
+    prev = spark.createDataFrame([("a", "P1"), ("b", "P1"), ("c", "P1"), ("d", "P2"), ("e", "P2"),
+                                  ("gone", "P3")], "name string, label string")
+    cur = spark.createDataFrame([("a", "C1"), ("b", "C1"), ("c", "C2"), ("d", "C2"), ("e", "C2"),
+                                 ("new", "C3")], "name string, label string")
+    row = C.community_purity(cur, prev).collect()[0]
+    # C1 keeps a, b together (2 of 2); C2 holds c from P1 and d, e from P2 (2 of 3).
+    assert (row["n_common"], row["n_communities"]) == (5, 2)
+    assert abs(row["purity"] - 4 / 5) < 1e-12
+    same = C.community_purity(prev, prev).collect()[0]
+    assert same["purity"] == 1.0

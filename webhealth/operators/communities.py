@@ -202,3 +202,23 @@ def stratified_sample(communities: DataFrame, k: int = 5, seed: int = 42) -> Dat
                                "id")
     keyed = keyed.withColumn("_key", F.struct("_key", "id"))
     return util.smallest_per_group(keyed, "label", "_key", int(k)).select("label", "name")
+
+
+def community_purity(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """How much of the previous community structure a new assignment keeps.
+
+    Over the vertices (``name``) present in both assignments: ``n_common``,
+    ``n_communities`` (current communities among them) and ``purity``, the
+    share of common vertices that sit with the largest group of their
+    current community that also shared one previous community.  1.0 means
+    no community was split or merged from the old ones.  Two partially
+    aggregated groupings; no member pairs are formed.
+    """
+    both = (current.select("name", F.col("label").alias("cur"))
+            .join(previous.select("name", F.col("label").alias("prev")), "name"))
+    overlap = both.groupBy("cur", "prev").agg(F.count("*").alias("n"))
+    best = overlap.groupBy("cur").agg(F.max("n").alias("kept"), F.sum("n").alias("size"))
+    return best.agg(
+        F.sum("size").cast("bigint").alias("n_common"),
+        F.count("*").alias("n_communities"),
+        F.try_divide(F.sum("kept").cast("double"), F.sum("size")).alias("purity"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
 from webhealth.operators import graph as G
-from webhealth.operators.util import top_k
+from webhealth.operators.util import materialize, top_k
 from webhealth.plans.context import Pipeline
 from webhealth.session import input_key, work_path
 from webhealth.sources import tables
@@ -128,3 +128,36 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_probe_sample(spark: SparkSession, data_dir: str, k: int = 5,
                             seed: int = 42) -> DataFrame:
     return C.stratified_sample(Pipeline(spark, data_dir).communities, k=k, seed=seed)
+
+
+def community_stability(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+    """Community purity of each crawl's graph against the previous crawl's.
+
+    Each crawl's own links give its domain graph and its communities (label
+    propagation, ``rounds`` rounds); consecutive crawls (by id) are compared
+    with ``community_purity``.  Crawls are few, so the loop over them is on
+    the driver while every graph job runs distributed.
+    """
+    from webhealth.operators import domains as D
+
+    p = Pipeline(spark, data_dir)
+    host_pairs = (p.links.select("crawl", "src_host", "dst_host")
+                  .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
+                  .distinct())
+    resolved = D.domain_pairs(host_pairs, p.apex)
+    crawl_pairs = materialize(D.external_pairs(resolved)
+                              .select("crawl", "src_domain", "dst_domain").distinct())
+    crawls = sorted(r["crawl"] for r in crawl_pairs.select("crawl").distinct().collect())
+    results = []
+    previous = None
+    for crawl in crawls:
+        graph = G.build_graph(crawl_pairs.where(F.col("crawl") == crawl).drop("crawl"))
+        current = materialize(G.label_propagation(graph, max_iter=rounds))
+        if previous is not None:
+            row = C.community_purity(current, previous[1]).first()
+            results.append((crawl, previous[0], row["n_common"], row["n_communities"],
+                            row["purity"]))
+        previous = (crawl, current)
+    return spark.createDataFrame(
+        results, "crawl string, prev_crawl string, n_common bigint, n_communities bigint, "
+                  "purity double")
