@@ -133,31 +133,45 @@ def stratified_probe_sample(spark: SparkSession, data_dir: str, k: int = 5,
 def community_stability(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     """Community purity of each crawl's graph against the previous crawl's.
 
-    Each crawl's own links give its domain graph and its communities (label
-    propagation, ``rounds`` rounds); consecutive crawls (by id) are compared
-    with ``community_purity``.  Crawls are few, so the loop over them is on
-    the driver while every graph job runs distributed.
+    Each crawl's own links give its domain graph.  All crawl graphs run
+    through one label propagation together: a vertex id is ``crawl/`` plus
+    the SHA-1 of the name, so the graphs stay disconnected and, sharing a
+    prefix within a crawl, keep the tie-break order of separate runs.
+    Consecutive crawls (by id) are then compared with the purity measure of
+    ``community_purity``, all crawl pairs in one grouped aggregation.
     """
+    from webhealth.functions.urls import sha1_hex
     from webhealth.operators import domains as D
 
     p = Pipeline(spark, data_dir)
     host_pairs = (p.links.select("crawl", "src_host", "dst_host")
                   .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
                   .distinct())
-    resolved = D.domain_pairs(host_pairs, p.apex)
-    crawl_pairs = materialize(D.external_pairs(resolved)
+    crawl_pairs = materialize(D.external_pairs(D.domain_pairs(host_pairs, p.apex))
                               .select("crawl", "src_domain", "dst_domain").distinct())
-    crawls = sorted(r["crawl"] for r in crawl_pairs.select("crawl").distinct().collect())
-    results = []
-    previous = None
-    for crawl in crawls:
-        graph = G.build_graph(crawl_pairs.where(F.col("crawl") == crawl).drop("crawl"))
-        current = materialize(G.label_propagation(graph, max_iter=rounds))
-        if previous is not None:
-            row = C.community_purity(current, previous[1]).first()
-            results.append((crawl, previous[0], row["n_common"], row["n_communities"],
-                            row["purity"]))
-        previous = (crawl, current)
-    return spark.createDataFrame(
-        results, "crawl string, prev_crawl string, n_common bigint, n_communities bigint, "
-                  "purity double")
+
+    def vid(name_col: str):
+        return F.concat(F.col("crawl"), F.lit("/"), sha1_hex(name_col))
+
+    names = crawl_pairs.select("crawl", F.explode(F.array("src_domain", "dst_domain"))
+                               .alias("name")).distinct()
+    graph = G.Graph(names.select(vid("name").alias("id"), "name"),
+                    crawl_pairs.select(vid("src_domain").alias("src"), vid("dst_domain").alias("dst")))
+    labelled = G.label_propagation(graph, max_iter=rounds).select(
+        F.substring_index("id", "/", 1).alias("crawl"), "name", "label")
+    crawls = sorted(r["crawl"] for r in names.select("crawl").distinct().collect())
+    order = spark.createDataFrame(list(zip(crawls[1:], crawls[:-1])),
+                                  "crawl string, prev_crawl string")
+    current = labelled.join(F.broadcast(order), "crawl").select(
+        "crawl", "prev_crawl", "name", F.col("label").alias("cur"))
+    previous = labelled.select(F.col("crawl").alias("prev_crawl"), "name",
+                               F.col("label").alias("prev"))
+    overlap = (current.join(previous, ["prev_crawl", "name"])
+               .groupBy("crawl", "prev_crawl", "cur", "prev").agg(F.count("*").alias("n")))
+    best = overlap.groupBy("crawl", "prev_crawl", "cur").agg(F.max("n").alias("kept"),
+                                                            F.sum("n").alias("size"))
+    return (best.groupBy("crawl", "prev_crawl")
+            .agg(F.sum("size").cast("bigint").alias("n_common"),
+                 F.count("*").alias("n_communities"),
+                 F.try_divide(F.sum("kept").cast("double"), F.sum("size")).alias("purity"))
+            .orderBy("crawl"))
