@@ -76,19 +76,24 @@ class SplitEdges:
                  total: int | None = None):
         spark = df.sparkSession
         self.key = key
-        degree = df.groupBy(key).agg(F.count("*").alias("n"))
-        if total is None:
-            total = degree.agg(F.sum("n")).first()[0] or 0
-        n = int(buckets or bucket_count(spark, total))
-        floor = HUB_MIN_ROWS if min_hub_rows is None else int(min_hub_rows)
-        threshold = max(floor, -(-total // n))
-        self.hubs = [r[key] for r in degree.where(F.col("n") > threshold).select(key).collect()]
-        is_hub = F.col(key).isin(self.hubs) if self.hubs else F.lit(False)
-        self.light = KeyedTable(df.where(~is_hub), key, prefix, n)
-        self.heavy = None
-        if self.hubs:
-            # Hub rows are laid out by their other end, evenly over all tasks.
-            self.heavy = KeyedTable(df.where(is_hub), spread, prefix + "hub", n)
+        df = df.persist()  # read for the degrees and for both writes
+        try:
+            degree = df.groupBy(key).agg(F.count("*").alias("n"))
+            if total is None:
+                total = degree.agg(F.sum("n")).first()[0] or 0
+            n = int(buckets or bucket_count(spark, total))
+            floor = HUB_MIN_ROWS if min_hub_rows is None else int(min_hub_rows)
+            threshold = max(floor, -(-total // n))
+            self.hubs = [r[key] for r in
+                         degree.where(F.col("n") > threshold).select(key).collect()]
+            is_hub = F.col(key).isin(self.hubs) if self.hubs else F.lit(False)
+            self.light = KeyedTable(df.where(~is_hub), key, prefix, n)
+            self.heavy = None
+            if self.hubs:
+                # Hub rows are laid out by their other end, evenly over all tasks.
+                self.heavy = KeyedTable(df.where(is_hub), spread, prefix + "hub", n)
+        finally:
+            df.unpersist()
 
     def join_state(self, state: DataFrame, state_key: str, cols: list[str]) -> DataFrame:
         """Edges joined to the state of their key (``state_key`` renamed to the key)."""
