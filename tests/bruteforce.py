@@ -276,3 +276,22 @@ def histogram(sizes):
         if n:
             out.append((b, text, n))
     return out
+
+
+def link_pairs(records, rule_lines):
+    """``{(record_id, pos): (src_domain, dst_domain)}`` for links with two apexes."""
+    rules = {r for r, _, _ in parse_rules(rule_lines)}
+    out = {}
+    for r in distinct_valid(records):
+        if r["warc_type"] != "response":
+            continue
+        html = decode_page(r["block"])
+        if html is None:
+            continue
+        src = apex_of(host_of(r["target_uri"]), rules)
+        for pos, a in enumerate(anchors(html)):
+            h = href(a)
+            dst = apex_of(host_of(h), rules) if h is not None else None
+            if h is not None and src and dst:
+                out[(r["record_id"], pos)] = (src, dst)
+    return out

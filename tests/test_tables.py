@@ -78,3 +78,16 @@ def test_community_stability_matches_separate_runs(spark, scratch_dir):
     purity = sum(max(c.values()) for c in groups.values()) / len(common)
     got = [tuple(r) for r in community_stability(spark, data_dir).collect()]
     assert got == [("C2", "C1", len(common), len(groups), purity)]
+
+
+def test_per_link_pairs_match_plain_python(spark, data_root):
+    from webhealth.plans import crawl
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        records, rules = _inputs(data_dir)
+        want = B.link_pairs(records, rules)
+        got = {(r[0], r[1]): (r[2], r[3]) for r in crawl.domain_pairs(spark, data_dir).collect()}
+        assert got == want
+        external = {(r[0], r[1]) for r in crawl.external_pairs(spark, data_dir).collect()}
+        assert external == {k for k, (s, d) in want.items() if s != d}
