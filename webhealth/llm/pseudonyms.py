@@ -164,7 +164,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text",
     Found are e-mail addresses, phone, card (Luhn) and social security numbers,
     IPv4 addresses, numeric dates from 1900 to August 2099, access keys and the
     values of passwords and tokens.  ``count_col``, if given, is added with the
-    number of values found.  A null text stays null (count 0), an empty one empty.
+    number of values found, valid or not.  A null text stays null (count 0), an empty one empty.
     """
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
