@@ -22,12 +22,13 @@ STRIP_PATTERN = (
 # An anchor start tag: '<a' in any case, then white space or '>', up to the
 # first '>' outside a quoted attribute value.  A tag that never closes does
 # not match.
-ANCHOR_PATTERN = r"""(?i)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>"""
+# Only a quote right after '=' opens a quoted value.
+ANCHOR_PATTERN = r"""(?i)<a(?:\s(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)?>"""
 
 # One attribute: a name, '=', and a double-quoted, single-quoted or unquoted
-# value.  Scanning a tag left to right with it never matches words inside
+# value, which may be empty before '>'.  Scanning a tag left to right with it never matches words inside
 # another attribute's quoted value.
-ATTRIBUTE_PATTERN = r"""[^\s=<>"']++\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)"""
+ATTRIBUTE_PATTERN = r"""[^\s=<>"']++\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++|(?=>))"""
 
 HREF_NAME_PATTERN = r"(?i)^href\s*="
 

@@ -31,7 +31,7 @@ def parse_suffix_rules(lines: DataFrame) -> DataFrame:
     section markers are 'private', others 'icann'.  A repeated rule keeps its
     first line number.
     """
-    text = F.trim(F.col("line"))
+    text = F.regexp_replace("line", r"^\s+|\s+$", "")
     markers = (lines.select(
         F.collect_list(F.when(text == BEGIN_PRIVATE, F.col("line_no"))).alias("begins"),
         F.collect_list(F.when(text == END_PRIVATE, F.col("line_no"))).alias("ends"))

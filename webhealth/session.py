@@ -80,14 +80,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Spark keeps checkpoints in a new folder below it for each application;
+    what later applications should find again belongs beside those.
+    """
+    registered = checkpoint_dir(spark)
+    configured = (spark.conf.get(_CHECKPOINT_CONF, None)
+                  or spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None))
+    return (configured or registered).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, 'exports', 'v')``."""
-    return "/".join([checkpoint_dir(spark), "webhealth", *parts])
+    return "/".join([shared_folder(spark), "webhealth", *parts])
 
 
 def input_key(path: str) -> str:
     """A short stable key for an input location, used to name output folders."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode("utf-8")).hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

@@ -7,9 +7,8 @@ micro-batch writes the same rows again, and a restart resumes from the
 checkpoint, so results are exactly the batch results however the input is
 batched.
 
-Repeated probe rows are dropped per ``probe_id`` under a watermark on
-``probed_at``; the watermark delay exceeds the longest logging delay (two
-days), so late rows still count while the dedupe state stays bounded.
+Repeated probe rows are dropped per ``probe_id``.  All ids stay in the state
+store, so that rows count however late they are logged.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ from webhealth.session import fresh_path
 from webhealth.sources import tables
 from webhealth.sources.store import VersionedTable, is_file
 
-LATENESS = "3 days"
-
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
@@ -60,9 +57,12 @@ def merge_by_key(table: VersionedTable, updates: DataFrame, keys: list[str]) ->
 
 
 def deduped_attempts(attempts: DataFrame) -> DataFrame:
-    """Streamed attempts, one row per ``probe_id``, with ``is_alive``."""
-    return (attempts.withWatermark("probed_at", LATENESS)
-            .dropDuplicatesWithinWatermark(["probe_id"])
+    """Streamed attempts, one row per ``probe_id``, with ``is_alive``.
+
+    All ids seen stay in the state store, so a row counts once however late
+    it is logged.
+    """
+    return (attempts.dropDuplicates(["probe_id"])
             .withColumn("is_alive", attempt_alive("status")))
 
 
