@@ -8,4 +8,4 @@ from webhealth.session import checkpoint_dir, work_path
 def test_checkpoint_dir_is_below_the_configured_one(spark):
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
     assert configured in checkpoint_dir(spark)
-    assert work_path(spark, "a", "b") == checkpoint_dir(spark) + "/webhealth/a/b"
+    assert work_path(spark, "a", "b") == configured + "/webhealth/a/b"
