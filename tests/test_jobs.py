@@ -8,7 +8,8 @@ import builders as T
 from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
-from webhealth.plans import jobs
+from webhealth.operators import records as R
+from webhealth.plans import index, jobs
 from webhealth.sources import store, tables
 
 
@@ -34,14 +35,14 @@ def _manifest(spark, files):
 def test_index_is_built_once_and_rebuilt_when_incomplete(spark, scratch_dir):
     records = _records(spark)
     path = os.path.join(scratch_dir, "index")
-    assert jobs.build_index(spark, records, path) is True
-    assert jobs.build_index(spark, records, path) is False
-    assert jobs.read_index(spark, path).count() == 30
+    assert index.build_index(spark, records, path) is True
+    assert index.build_index(spark, records, path) is False
+    assert index.read_index(spark, path).count() == 30
     os.remove(os.path.join(path, "_SUCCESS"))
-    assert jobs.build_index(spark, records, path) is True
-    index = jobs.read_index(spark, path)
-    assert {r["status"] for r in index.collect()} == {200}
-    html = jobs.R.html_responses(index, records)
+    assert index.build_index(spark, records, path) is True
+    entries = index.read_index(spark, path)
+    assert {r["status"] for r in entries.collect()} == {200}
+    html = R.html_responses(entries)
     assert html.count() == 30 and html.where(F.col("n_body_bytes") <= 0).count() == 0
 
 
@@ -122,10 +123,10 @@ def test_crawl_job_writes_every_export(spark, sf0001, scratch_dir):
 
     p = Pipeline(spark, sf0001)
     out = os.path.join(scratch_dir, "crawl")
-    index = os.path.join(scratch_dir, "index")
-    communities = jobs.run_crawl_job(spark, p.records, p, out, index)
+    index_dir = os.path.join(scratch_dir, "index")
+    communities = jobs.run_crawl_job(spark, p.records, p, out, index_dir)
     n = communities.count()
-    assert store.is_complete(spark, index)
+    assert store.is_complete(spark, index_dir)
     vertices = tables.read_csv(spark, f"{out}/vertices", "id string, name string").collect()
     assert [r["name"] for r in vertices] == sorted(r["name"] for r in vertices) and len(vertices) == n
     edges = tables.read_csv(spark, f"{out}/edges", "src string, dst string")

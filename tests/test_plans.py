@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from webhealth.operators import domains as D
 from webhealth.operators import graph as G
 from webhealth.operators import pages as P
+from webhealth.operators import records as R
 from webhealth.operators.util import KeyedTable, shuffle_partitions
+from webhealth.plans import crawl, jobs
+from webhealth.plans.context import Pipeline
 
 
 def _plan(df) -> str:
@@ -47,6 +50,15 @@ def test_decode_scan_is_pruned_and_filtered(spark, scratch_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_reports_on_crawled_pages_read_no_payload_once_indexed(spark, sf0001):
+    pages = {r["record_id"] for r in crawl.decode_pages(spark, sf0001).select("record_id").collect()}
+    html = jobs.html_responses(spark, sf0001)
+    assert pages == {r["record_id"] for r in html.collect()} and html.count() == len(pages)
+    assert "block" not in _plan(html) and "n_body_bytes" in _plan(html)
+    crawled = R.html_entries(Pipeline(spark, sf0001).index)
+    assert "block" not in _plan(crawled.select("crawl", "url"))
+
+
 def test_lpa_round_moves_only_votes(spark):
     edges = spark.createDataFrame([(f"{i:040x}", f"{(i * 7 + 1) % 50:040x}") for i in range(50)],
                                   "src string, dst string").where(F.col("src") != F.col("dst"))

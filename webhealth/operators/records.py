@@ -25,6 +25,9 @@ VALID_COLUMNS = ("record_id", "warc_file", "offset", "warc_type", "target_uri",
 INDEX_COLUMNS = ("record_id", "warc_file", "offset", "length", "url", "ts",
                  "status", "mime", "digest")
 
+#: What the stored index holds besides: the HTTP body's length, still encoded, and the crawl.
+STORED_COLUMNS = (*INDEX_COLUMNS, "n_body_bytes", "crawl")
+
 
 def malformed_reason() -> F.Column:
     """Why a record is malformed, or null for a valid one.
@@ -86,24 +89,20 @@ def response_index(records: DataFrame) -> DataFrame:
         "record_id", "warc_file", "offset", F.col("member_length").alias("length"),
         F.col("target_uri").alias("url"), F.col("warc_date").alias("ts"),
         F.col("payload_digest").alias("digest"), "crawl", "block"))
-        .select(*INDEX_COLUMNS, "crawl")
+        .withColumn("n_body_bytes", F.length("raw_body").cast("bigint"))
+        .select(*STORED_COLUMNS)
         .distinct())
 
 
-def html_responses(index: DataFrame, records: DataFrame) -> DataFrame:
-    """HTML page captures located through the index.
+def html_responses(index: DataFrame) -> DataFrame:
+    """HTML page captures of the index, with the length of their HTTP body."""
+    return html_entries(index).select("record_id", "warc_file", "offset", "url", "status", "mime",
+                                      "n_body_bytes")
 
-    The metadata filter runs on the index; only the records it selects are
-    joined for their payload, to measure the HTTP body.
-    """
-    chosen = index.where((F.col("status") == 200) & (F.col("mime") == "text/html"))
-    payload = (records.select("record_id", "block")
-               .join(chosen.select("record_id"), "record_id", "left_semi")
-               .dropDuplicates(["record_id"]))
-    sizes = http.with_http_fields(payload).select(
-        "record_id", F.length("raw_body").cast("bigint").alias("n_body_bytes"))
-    return (chosen.join(sizes, "record_id")
-            .select("record_id", "warc_file", "offset", "url", "status", "mime", "n_body_bytes"))
+
+def html_entries(index: DataFrame) -> DataFrame:
+    """Index entries of the captures that are decoded as pages."""
+    return index.where((F.col("status") == 200) & (F.col("mime") == "text/html"))
 
 
 def manifest_reconcile(manifest: DataFrame, records: DataFrame) -> DataFrame:

@@ -15,12 +15,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webhealth.functions.urls import host_of
 from webhealth.operators import domains as D
 from webhealth.operators import graph as G
 from webhealth.operators import health as HL
 from webhealth.operators import liveness as L
 from webhealth.operators import pages as P
+from webhealth.operators import records as R
 from webhealth.operators.util import materialize
+from webhealth.plans.index import current_index
 from webhealth.sources import store, tables
 from webhealth.sources.suffix_list import bundled_rule_lines
 
@@ -146,15 +149,21 @@ class Pipeline:
             lambda: materialize(G.pagerank(self.graph, max_iter=self.pagerank_rounds)))
 
     @cached_property
-    def crawled(self) -> DataFrame:
-        """``crawl, name``: apex domains of crawled page URLs."""
-        return D.crawled_domains(self.page_copies.select("crawl", "url"), self.page_apex)
+    def index(self) -> DataFrame:
+        """The stored response index of the records."""
+        return current_index(self.spark, self.data_dir)
 
     @cached_property
-    def page_apex(self) -> DataFrame:
-        from webhealth.functions.urls import host_of
-        hosts = self.page_copies.select(host_of("url").alias("host"))
-        return D.apex_lookup(hosts, self.rules)
+    def crawled(self) -> DataFrame:
+        """``crawl, name``: apex domains of crawled page URLs, found without the payloads.
+
+        Materialised, as reports compare the crawls with one another.
+        """
+        def build():
+            pages = R.html_entries(self.index).select("crawl", "url")
+            hosts = pages.select(host_of("url").alias("host"))
+            return materialize(D.crawled_domains(pages, D.apex_lookup(hosts, self.rules)))
+        return self._shared("crawled", self.crawl_inputs, (), build)
 
     # --- liveness ------------------------------------------------------
     @cached_property
