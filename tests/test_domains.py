@@ -85,7 +85,7 @@ def test_pairs_kinds_and_degrees(spark):
     assert sorted((r["src_domain"], r["dst_domain"]) for r in D.distinct_pairs(ext).collect()) == \
         [("a.test", "b.test"), ("b.test", "a.test")]
     kinds = {(r["crawl"], r["kind"]): (r["n_links"], r["n_pages"])
-             for r in D.link_kind_counts(D.link_kinds(links, apex)).collect()}
+             for r in D.link_kind_counts(D.link_kinds(links, D.host_pair_kinds(links, apex))).collect()}
     assert kinds == {("C1", "internal"): (1, 1), ("C1", "external"): (2, 1), ("C1", "no_host"): (1, 1),
                      ("C1", "no_apex"): (1, 1), ("C2", "external"): (1, 1), ("C2", "no_source"): (1, 1)}
     dp = D.distinct_pairs(ext)

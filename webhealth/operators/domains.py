@@ -162,16 +162,30 @@ def all_domains(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def link_kinds(links: DataFrame, apex: DataFrame) -> DataFrame:
-    """Each link with the one kind that describes its fate on the way to the graph."""
-    out = with_apex(links, "src_host", "src_domain", apex)
-    out = with_apex(out, "dst_host", "dst_domain", apex)
-    kind = (F.when(F.col("dst_host").isNull(), "no_host")
-            .when(F.col("dst_domain").isNull(), "no_apex")
+def host_pair_kinds(host_pairs: DataFrame, apex: DataFrame) -> DataFrame:
+    """``src_host, dst_host, kind`` for each pair of a page's host (or null) and a link's host."""
+    pairs = (host_pairs.where(F.col("dst_host").isNotNull()).select("src_host", "dst_host").distinct())
+    out = with_apex(with_apex(pairs, "src_host", "src_domain", apex), "dst_host", "dst_domain", apex)
+    kind = (F.when(F.col("dst_domain").isNull(), "no_apex")
             .when(F.col("dst_domain") == F.col("src_domain"), "internal")
             .when(F.col("src_domain").isNull(), "no_source")
             .otherwise("external"))
-    return out.withColumn("kind", kind)
+    return out.select("src_host", "dst_host", kind.alias("kind"))
+
+
+def link_kinds(links: DataFrame, pair_kinds: DataFrame) -> DataFrame:
+    """Each link with the one kind that describes its fate on the way to the graph.
+
+    Links are joined once, on both hosts.  Those without a host match nothing;
+    they get a key per record, which no host equals, and so spread over all tasks.
+    """
+    keyed = links.withColumns({
+        "_src": F.coalesce("src_host", F.lit("")),
+        "_dst": F.coalesce("dst_host", F.concat(F.lit("/"), "record_id"))})
+    kinds = pair_kinds.select(F.coalesce("src_host", F.lit("")).alias("_src"),
+                              F.col("dst_host").alias("_dst"), "kind")
+    return (keyed.join(kinds, ["_src", "_dst"], "left").drop("_src", "_dst")
+            .withColumn("kind", F.coalesce("kind", F.lit("no_host"))))
 
 
 def link_kind_counts(kinds: DataFrame) -> DataFrame:

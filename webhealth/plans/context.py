@@ -2,16 +2,15 @@
 
 ``Pipeline`` builds each stage lazily and at most once per instance, so a
 job that needs communities and PageRank decodes the crawl once.  Stages
-that later work reads many times are materialised: the extracted links are
-persisted, and the distinct domain pairs, every label-propagation round and
-every PageRank round are checkpointed to the shared folder.
+that later work reads many times are checkpointed to the shared folder: the
+distinct host and domain pairs of the links, every label-propagation round and
+every PageRank round.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,9 +88,8 @@ class Pipeline:
 
     @cached_property
     def links(self) -> DataFrame:
-        """Links of every page copy with their hosts; persisted, read several times."""
-        links = P.link_hosts(P.extract_links(self.page_copies))
-        return links.persist(StorageLevel.MEMORY_AND_DISK)
+        """Links of every page copy with their hosts, extracted where they are read."""
+        return P.link_hosts(P.extract_links(self.page_copies))
 
     @cached_property
     def distinct_links(self) -> DataFrame:
@@ -101,7 +99,14 @@ class Pipeline:
     @cached_property
     def apex(self) -> DataFrame:
         """Apex lookup for every host of a page URL or href."""
-        return D.link_apex_table(self.links, self.rules)
+        return D.link_apex_table(self.crawl_host_pairs, self.rules)
+
+    @cached_property
+    def crawl_host_pairs(self) -> DataFrame:
+        """Distinct ``crawl, src_host, dst_host`` of all links: all that the graph needs of them."""
+        def build():
+            return materialize(self.links.select("crawl", "src_host", "dst_host").distinct())
+        return self._shared("host_pairs", self.crawl_inputs, (), build)
 
     @cached_property
     def host_pairs(self) -> DataFrame:
@@ -111,7 +116,7 @@ class Pipeline:
         the same two hosts inside each task, so the apex joins that follow
         see one row per host pair instead of one per link.
         """
-        return (self.links.select("src_host", "dst_host")
+        return (self.crawl_host_pairs.select("src_host", "dst_host")
                 .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
                 .distinct())
 

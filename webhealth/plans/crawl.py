@@ -108,7 +108,8 @@ def all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
-    return D.link_kind_counts(D.link_kinds(p.distinct_links, p.apex))
+    links = p.links.select("crawl", "record_id", "pos", "src_host", "dst_host").distinct()
+    return D.link_kind_counts(D.link_kinds(links, D.host_pair_kinds(p.crawl_host_pairs, p.apex)))
 
 
 def crawl_domain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,7 @@ def dangling_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated domains per crawl; repeated host pairs are folded before the apex joins."""
     p = Pipeline(spark, data_dir)
-    host_pairs = p.links.select("crawl", "src_host", "dst_host").distinct()
-    external = D.external_pairs(D.domain_pairs(host_pairs, p.apex))
+    external = D.external_pairs(D.domain_pairs(p.crawl_host_pairs, p.apex))
     return D.approx_distinct_domains(external)
 
 

@@ -144,10 +144,7 @@ def community_stability(spark: SparkSession, data_dir: str, rounds: int = 5) ->
     from webhealth.operators import domains as D
 
     p = Pipeline(spark, data_dir)
-    host_pairs = (p.links.select("crawl", "src_host", "dst_host")
-                  .where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
-                  .distinct())
-    crawl_pairs = materialize(D.external_pairs(D.domain_pairs(host_pairs, p.apex))
+    crawl_pairs = materialize(D.external_pairs(D.domain_pairs(p.crawl_host_pairs, p.apex))
                               .select("crawl", "src_domain", "dst_domain").distinct())
 
     def vid(name_col: str):
