@@ -32,10 +32,13 @@ CONTEXT_WORDS = 6
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 QUOTED_SHARE, MISSPELLED_SHARE = 0.4, 0.9
 
+#: Contexts, for each use in a clean document and once more, at which a term weighs one half.
+DOUBT = 10
+
 
 @dataclass
 class Lexicon:
-    """Terms with the share of toxic documents among those that use them.
+    """Terms with the weight of one use, from 0 to 1.
 
     ``stems`` also match any longer word.  ``ordinary`` words are close to a
     term but known from clean documents; a term with several such neighbours
@@ -178,7 +181,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     A term needs ``min_contexts`` different preceding words in toxic documents,
     so that many copies of one document count as one, and ``min_share`` of its
-    uses in toxic ones.  If a beginning of at least four letters qualifies but
+    uses in toxic ones.  It weighs the more, the more contexts speak for it; one
+    that is rare, or that clean documents use as well, needs company to make a
+    document toxic.  If a beginning of at least four letters qualifies but
     none of its words stands for most of it, the beginning itself is the term.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -202,9 +207,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     plain = (texts.where("toxic = 0").select(F.explode("w").alias("word"))
              .groupBy("word").agg(F.count("*").alias("uses")))
     clean = starts(plain, "uses").groupBy("start").agg(F.sum("uses").alias("uses"))
-    share = F.col("contexts") / (F.col("contexts") + F.coalesce("uses", F.lit(0)) + 0.1)
-    rows = (toxic.join(clean, "start", "left").withColumn("share", share)
-            .where(F.col("share") >= min_share).orderBy(F.desc("contexts"), "start")
+    uses = F.coalesce("uses", F.lit(0))
+    rows = (toxic.join(clean, "start", "left")
+            .where(F.col("contexts") / (F.col("contexts") + uses + 0.1) >= min_share)
+            .withColumn("weight", F.col("contexts") / (F.col("contexts") + DOUBT * (1 + uses))).orderBy(F.desc("contexts"), "start")
             .limit(max_terms).collect())
 
     lexicon = _terms({r["start"]: r for r in rows})
@@ -235,13 +241,13 @@ def _terms(known: dict[str, Row]) -> Lexicon:
         row, term = known[start], start
         inside = [s for s in known if s.startswith(start)]
         if row["n_whole"] >= 0.5 * row["n"]:
-            lexicon.words[start] = row["share"]
+            lexicon.words[start] = row["weight"]
         elif not any(known[s]["n_whole"] >= 0.5 * row["n"] for s in inside):
             # As long as nearly all of its words go on alike, the stem goes on, too.
             for s in sorted(inside, key=len):
                 if len(s) == len(term) + 1 and s.startswith(term) and known[s]["n"] >= 0.95 * row["n"]:
                     term = s
-            lexicon.stems[term] = known[term]["share"]
+            lexicon.stems[term] = known[term]["weight"]
     return lexicon
 
 
