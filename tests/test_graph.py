@@ -114,3 +114,16 @@ def test_hub_split_matches_plain_join(spark):
     assert got == want
     expected = B.pagerank(sorted(ids.values()), id_edges)
     assert all(abs(ranks[k] - v) < 1e-9 for k, v in expected.items())
+
+
+def test_risk_of_meeting_a_target(spark):
+    graph = _graph(spark, [("1.t", "2.t"), ("2.t", "3.t"), ("1.t", "4.t")])
+    target = graph.vertices.where("name = '3.t'")
+    got = {r["name"][0]: (r["is_target"], round(r["risk"], 9)) for r in G.hit_risk(graph, target).collect()}
+    assert got == {"1": (False, 0.36125), "2": (False, 0.85), "3": (True, 1.0), "4": (False, 0.0)}
+    assert {r["risk"] for r in G.hit_risk(graph, target.limit(0)).collect()} == {0.0}
+    # On a cycle, ten clicks and no more count.
+    ring = _graph(spark, [(f"{i:02}.t", f"{(i + 1) % 12:02}.t") for i in range(12)])
+    risk = {int(r["name"][:2]): r["risk"] for r in
+            G.hit_risk(ring, ring.vertices.where("name = '00.t'")).collect()}
+    assert risk[1] == 0 and abs(risk[2] - 0.85 ** 10) < 1e-12

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import builders as T
+import pytest
 from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
@@ -127,3 +128,44 @@ def test_approx_quantiles_within_bounds(spark):
     values = [(i * 37) % 1000 for i in range(1000)]
     for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
         assert _within(values, q, row[col])
+
+
+def test_sites_that_decide_a_community(spark):
+    cases = {"A": (0, 3, 2), "B": (1, 2, 2), "C": (0, 4, 1), "D": (2, 2, 1), "E": (0, 0, 4), "F": (2, 5, 4)}
+    rows = [(f"{label}{verdict}{i}.t", label, verdict) for label, counts in cases.items()
+            for verdict, n in zip((True, False, None), counts) for i in range(n)]
+    status = spark.createDataFrame(rows, "name string, label string, is_alive boolean")
+    got = Counter((r["label"], r["n_unprobed"], r["n_needed"])
+                  for r in HL.deciding_probe_targets(status).collect())
+    assert got == {("A", 2, 1): 2, ("B", 2, 2): 2, ("F", 4, 4): 4}
+
+
+def test_profile_of_dead_communities(spark):
+    dead = spark.createDataFrame([("L", 4, 3), ("M", 5, 0)], "label string, size long, n_dead long")
+    status = spark.createDataFrame([("a", "L", False), ("b", "L", False), ("c", "L", True), ("d", "L", False),
+                                    ("e", "M", None), ("f", "N", False)], "name string, label string, is_alive boolean")
+    outcomes = spark.createDataFrame([("a", "timeout"), ("b", "4xx"), ("c", "2xx"), ("f", "5xx")],
+                                     "name string, outcome string")
+    captures = spark.createDataFrame([("a", "1.1.1.1", 5), ("a", None, 9), ("c", "1.1.1.1", 7), ("f", "2.2.2.2", 99),
+                                      (None, "3.3.3.3", 99)], "name string, ip_address string, captured_at long")
+    got = sorted(tuple(r) for r in HL.dead_community_profile(dead, status, outcomes, captures).collect())
+    assert got == [("L", 4, 3, "4xx", 1, 2, 1, 9), ("M", 5, 0, None, None, 0, 0, None)]
+
+
+def test_sizes_of_text_groups(spark, scratch_dir):
+    from webhealth.plans.jobs import finished_groups_report
+
+    member = lambda name, label: f"[{len(name):040x},{name},{label}]"
+    line = lambda label, names: f"({label},CompactBuffer({', '.join(member(n, label) for n in names)}))"
+    for part, text in enumerate([line(7, ["a.t"]) + "\n" + line(8, ["b,c", "d], [e", "f]))"]),
+                                 line(9, list("abcde"))]):
+        with open(f"{scratch_dir}/part-0000{part}", "w") as f:
+            f.write(text + "\n")
+    assert [tuple(r) for r in finished_groups_report(spark, scratch_dir).collect()] == [
+        (1, "1", 1, 1, 5), (2, "2-5", 2, 8, 5)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        finished_groups_report(spark, f"{scratch_dir}/missing").collect()
+    with open(f"{scratch_dir}/part-00009", "w") as f:
+        f.write("(7,CompactBuffer(\n")
+    with pytest.raises(Exception, match="unreadable community"):
+        finished_groups_report(spark, scratch_dir).collect()

@@ -213,3 +213,43 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame
     factor = (totals["n"] / totals["total"]) if totals["total"] else 1.0
     return (graph.vertices.join(final, "id")
             .select("id", "name", (F.col("rank") * F.lit(factor)).alias("rank")))
+
+
+def hit_risk(graph: Graph, targets: DataFrame, stop: float = 0.15, clicks: int = 10) -> DataFrame:
+    """The chance that a visitor meets a target: ``id, name, is_target, risk``.
+
+    ``targets`` lists vertex ids.  A visitor starts at a vertex; before each
+    click they leave with chance ``stop``, else follow one of its outgoing
+    edges, all equally likely.  They also leave where no edge goes on.  ``risk``
+    counts targets met at the start or after any of the first ``clicks``.
+
+    It is computed backwards: a vertex's risk over ``k`` clicks is the mean of
+    its neighbours' risks over ``k - 1``, so a round is one join of the edges.
+    """
+    spark = graph.edges.sparkSession
+    n_edges = graph.edges.count()
+    n = bucket_count(spark, n_edges)
+    marked = targets.select("id").distinct().withColumn("hit", F.lit(True))
+    with shuffle_partitions(spark, n):
+        out_degree = graph.edges.groupBy("src").agg(F.count("*").alias("out_degree"))
+        weighted = SplitEdges(graph.edges.join(out_degree, "src")
+                              .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
+                              "dst", "src", "onward", n, total=n_edges)
+        is_target = F.coalesce("hit", F.lit(False))
+        state = KeyedTable(graph.vertices.join(marked, "id", "left")
+                           .select("id", is_target.alias("is_target"),
+                                   is_target.cast("int").cast("double").alias("risk")), "id", "risk", n)
+        try:
+            for _ in range(int(clicks)):
+                onward = (weighted.join_state(state.df, "id", ["risk"])
+                          .groupBy(F.col("src").alias("id"))
+                          .agg(F.sum(F.col("risk") * F.col("w")).alias("onward")))
+                risk = F.when(F.col("is_target"), 1.0).otherwise(
+                    (1.0 - stop) * F.least(F.lit(1.0), F.coalesce("onward", F.lit(0.0))))
+                nxt = KeyedTable(state.df.select("id", "is_target").join(onward, "id", "left")
+                                 .select("id", "is_target", risk.alias("risk")), "id", "risk", n)
+                state.drop()
+                state = nxt
+        finally:
+            weighted.drop()
+    return graph.vertices.join(state.release(), "id").select("id", "name", "is_target", "risk")

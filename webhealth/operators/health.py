@@ -108,3 +108,47 @@ def dead_site_inlinks(external: DataFrame, dead_sites: DataFrame) -> DataFrame:
         F.count_distinct("record_id").alias("n_pages"),
         F.count_distinct("src_domain").alias("n_linking_domains"),
         F.count_distinct("dst_domain").alias("n_dead_targets"))
+
+
+def deciding_probe_targets(status: DataFrame, min_size: int = 5,
+                           dead_percent: int = 80) -> DataFrame:
+    """Unprobed members of communities whose fate still depends on them.
+
+    A community counts as dead once ``dead_percent`` of all its members are.
+    It is undecided while it has fewer dead members than that, but could get
+    there if all unprobed ones turned out dead.  ``n_needed`` is the fewest
+    further dead verdicts that would do.  Whole numbers keep the limit exact.
+    """
+    needed = F.floor((F.col("size") * dead_percent + 99) / 100)
+    undecided = (status.groupBy("label").agg(
+        F.count("*").alias("size"), F.count_if(~F.col("is_alive")).alias("n_dead"),
+        F.count_if(F.col("is_alive").isNull()).alias("n_unprobed"))
+        .withColumn("n_needed", needed - F.col("n_dead"))
+        .where((F.col("size") >= min_size) & (F.col("n_needed") > 0)
+               & (F.col("n_needed") <= F.col("n_unprobed"))))
+    return (status.where(F.col("is_alive").isNull()).join(undecided, "label")
+            .select("name", "label", "n_unprobed", "n_needed"))
+
+
+def dead_community_profile(dead: DataFrame, status: DataFrame, outcomes: DataFrame,
+                           captures: DataFrame) -> DataFrame:
+    """How each dead community died: one row per community of ``dead``.
+
+    ``outcomes`` has each probed site's last outcome (``name, outcome``) and
+    ``captures`` the servers and dates at which sites were seen (``name,
+    ip_address, captured_at``).  The main outcome is the most frequent among
+    the dead sites, ties to the smallest text.
+    """
+    members = status.join(dead.select("label"), "label", "left_semi").select("name", "label", "is_alive")
+    main = (members.where(~F.col("is_alive")).join(outcomes, "name")
+            .groupBy("label", "outcome").agg(F.count("*").alias("n"))
+            .groupBy("label").agg(F.min(F.struct((-F.col("n")).alias("neg"), "outcome")).alias("main")))
+    seen = (captures.join(members, "name").groupBy("label")
+            .agg(F.count_distinct("name").alias("n_captured"),
+                 F.count_distinct("ip_address").alias("n_servers"),
+                 F.max("captured_at").alias("last_captured_at")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return (dead.select("label", "size", "n_dead").join(main, "label", "left").join(seen, "label", "left")
+            .select("label", "size", "n_dead", F.col("main.outcome").alias("main_outcome"),
+                    (-F.col("main.neg")).alias("n_main_outcome"), count("n_captured"),
+                    count("n_servers"), "last_captured_at"))

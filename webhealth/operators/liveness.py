@@ -102,6 +102,13 @@ def probe_error_breakdown(attempts: DataFrame) -> DataFrame:
                  F.avg("elapsed_ms").cast("double").alias("mean_elapsed_ms")))
 
 
+def last_outcomes(attempts: DataFrame, campaign: str) -> DataFrame:
+    """``name, outcome``: the class of each name's latest attempt in a campaign."""
+    return (attempts.where(F.col("campaign") == campaign)
+            .select("name", "probed_at", "probe_id", outcome_class("status", "error").alias("outcome"))
+            .groupBy("name").agg(F.max_by("outcome", F.struct("probed_at", "probe_id")).alias("outcome")))
+
+
 def probe_rate_per_minute(attempts: DataFrame) -> DataFrame:
     """Attempts sent (and alive) per minute of probe time, per campaign and pass."""
     return (classify_attempts(attempts)

@@ -25,8 +25,9 @@ VALID_COLUMNS = ("record_id", "warc_file", "offset", "warc_type", "target_uri",
 INDEX_COLUMNS = ("record_id", "warc_file", "offset", "length", "url", "ts",
                  "status", "mime", "digest")
 
-#: What the stored index holds besides: the HTTP body's length, still encoded, and the crawl.
-STORED_COLUMNS = (*INDEX_COLUMNS, "n_body_bytes", "crawl")
+#: What the stored index holds besides: the HTTP body's length, still encoded,
+#: the address of the server, and the crawl.
+STORED_COLUMNS = (*INDEX_COLUMNS, "n_body_bytes", "ip_address", "crawl")
 
 
 def malformed_reason() -> F.Column:
@@ -88,7 +89,7 @@ def response_index(records: DataFrame) -> DataFrame:
     return (http.with_http_fields(responses.select(
         "record_id", "warc_file", "offset", F.col("member_length").alias("length"),
         F.col("target_uri").alias("url"), F.col("warc_date").alias("ts"),
-        F.col("payload_digest").alias("digest"), "crawl", "block"))
+        F.col("payload_digest").alias("digest"), "ip_address", "crawl", "block"))
         .withColumn("n_body_bytes", F.length("raw_body").cast("bigint"))
         .select(*STORED_COLUMNS)
         .distinct())

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webhealth.functions.urls import host_of
 from webhealth.operators import communities as C
+from webhealth.operators import domains as D
 from webhealth.operators import health as HL
-from webhealth.operators.liveness import FIRST_CAMPAIGN
+from webhealth.operators.graph import hit_risk
+from webhealth.operators.liveness import FIRST_CAMPAIGN, last_outcomes
 from webhealth.plans.context import Pipeline
 
 LAST_CAMPAIGN = "2021-10"
@@ -56,9 +60,33 @@ def community_nodes(spark: SparkSession, data_dir: str,
 
 def dead_site_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links per crawl that still point from live parts of the web into dead communities."""
-    from webhealth.operators import domains as D
-
     p = Pipeline(spark, data_dir)
     external = D.external_pairs(p.link_pairs)
     dead_sites = p.status().join(p.dead().select("label"), "label", "left_semi")
     return HL.dead_site_inlinks(external, dead_sites)
+
+
+def deciding_probe_targets(spark: SparkSession, data_dir: str,
+                           campaign: str = LAST_CAMPAIGN) -> DataFrame:
+    """Where to probe next: sites that decide whether their community is dead."""
+    return HL.deciding_probe_targets(Pipeline(spark, data_dir).status(campaign))
+
+
+def dead_community_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure kind, servers and last capture of each dead community.
+
+    Captures come from the stored index, so no payload is read.
+    """
+    p = Pipeline(spark, data_dir)
+    hosts = p.index.select(host_of("url").alias("host"), "ip_address", F.col("ts").alias("captured_at"))
+    seen = hosts.groupBy("host", "ip_address").agg(F.max("captured_at").alias("captured_at"))
+    captures = D.with_apex(seen, "host", "name", D.apex_lookup(hosts.select("host"), p.rules))
+    return HL.dead_community_profile(p.dead(), p.status(), last_outcomes(p.attempts, FIRST_CAMPAIGN),
+                                     captures)
+
+
+def dead_end_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's chance to lead a visitor into a dead community within ten clicks."""
+    p = Pipeline(spark, data_dir)
+    dead_sites = p.communities.join(p.dead().select("label"), "label", "left_semi")
+    return hit_risk(p.graph, dead_sites).withColumnRenamed("is_target", "in_dead_community")

@@ -115,3 +115,20 @@ def read_groups(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     return (spark.read.schema(schema).option("header", True)
             .option("mode", "FAILFAST").csv(path))
+
+
+def read_text_group_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """``label, size`` of communities kept as text, one to a line.
+
+    A line reads ``(L,CompactBuffer([id,name,L], [id,name,L]))`` with 40-digit
+    hexadecimal ids.  Names may hold commas and brackets, so members are
+    counted by what stands between two of them.  A missing folder or an
+    unreadable line is an error.
+    """
+    line = F.col("value")
+    label = F.regexp_extract(line, r"^\((-?\d+),", 1)
+    between = F.concat(F.lit(","), label, F.lit(r"\], \[[0-9a-f]{40},"))
+    readable = line.rlike(r"^\((-?\d+),CompactBuffer\(\[[0-9a-f]{40},.*,\1\]\)\)$")
+    size = F.when(readable, F.regexp_count(line, between) + 1).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable community: "), F.substring(line, 1, 200))).cast("int"))
+    return spark.read.text(path).select(label.alias("label"), size.cast("bigint").alias("size"))
