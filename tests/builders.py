@@ -68,12 +68,12 @@ def rule_lines(*rules: str, private: tuple[str, ...] = ()):
 
 def warc_record_bytes(row) -> bytes:
     """A WARC/1.0 record for a row built by ``record``."""
-    (record_id, _file, _off, _len, warc_type, url, when, _ip, ctype, _conc, _dig, _clen, block) = row
+    (record_id, _file, _off, _len, warc_type, url, when, _ip, ctype, _conc, _dig, declared, block) = row
     headers = [f"WARC-Type: {warc_type}", f"WARC-Record-ID: {record_id}",
                f"WARC-Date: {when.strftime('%Y-%m-%dT%H:%M:%SZ')}"]
     if url is not None:
         headers.append(f"WARC-Target-URI: {url}")
-    headers += [f"Content-Type: {ctype}", f"Content-Length: {len(block)}"]
+    headers += [f"Content-Type: {ctype}", f"Content-Length: {declared}"]
     head = ("WARC/1.0\r\n" + "\r\n".join(headers) + "\r\n\r\n").encode("utf-8")
     return head + bytes(block) + b"\r\n\r\n"
 

@@ -60,6 +60,12 @@ def quarantine(records: DataFrame) -> DataFrame:
             .distinct())
 
 
+def damaged_records(records: DataFrame) -> DataFrame:
+    """Where each malformed record lies: ``warc_file, offset, record_id, reason``."""
+    return (records.select("warc_file", "offset", "record_id", malformed_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()).distinct())
+
+
 def validate_records(records: DataFrame) -> DataFrame:
     """The clean record set: one row per valid ``record_id``, with its crawl."""
     return valid_records(records).dropDuplicates(["record_id"]).select(*VALID_COLUMNS)
