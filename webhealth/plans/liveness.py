@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from webhealth.operators import liveness as L
 from webhealth.plans.context import Pipeline, select_columns
-from webhealth.session import fresh_path
+from webhealth.session import fresh_path, input_key, work_path
 from webhealth.sources import tables
 from webhealth.sources.store import VersionedTable
 
@@ -115,7 +115,7 @@ def current_liveness(table: VersionedTable) -> DataFrame:
 def liveness_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge every campaign of the log, oldest first, into a liveness table."""
     final = L.final_liveness(L.classify_attempts(_attempts(spark, data_dir)))
-    table = VersionedTable(spark, table_path or fresh_path(spark, "liveness_table"))
+    table = VersionedTable(spark, table_path or work_path(spark, "liveness_table", input_key(data_dir)))
     campaigns = sorted(r["campaign"] for r in final.select("campaign").distinct().collect())
     for campaign in campaigns:
         merge_liveness(table, final.where(F.col("campaign") == campaign), campaign)

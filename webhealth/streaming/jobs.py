@@ -20,9 +20,14 @@ from webhealth.functions.liveness import attempt_alive
 from webhealth.operators import domains as D
 from webhealth.operators import health as HL
 from webhealth.operators import pages as P
-from webhealth.session import fresh_path
+from webhealth.session import input_key, work_path
 from webhealth.sources import tables
-from webhealth.sources.store import VersionedTable, is_file
+from webhealth.sources.store import VersionedTable, is_file, signature
+
+
+def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a stream over ``data_dir`` keeps its progress and output, also for later runs."""
+    return work_path(spark, "streams", input_key(data_dir), name)
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -89,7 +94,7 @@ def stream_liveness_job(spark: SparkSession, attempts_path: str, out: str,
 
 
 def stream_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_path(spark, "streams", "liveness")
+    out = stream_folder(spark, data_dir, "liveness")
     return stream_liveness_job(spark, tables.table_path(data_dir, "probe_attempts"), out)
 
 
@@ -113,7 +118,7 @@ def stream_probe_rate_job(spark: SparkSession, attempts_path: str, out: str,
 
 
 def stream_probe_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_path(spark, "streams", "probe_rate")
+    out = stream_folder(spark, data_dir, "probe_rate")
     return stream_probe_rate_job(spark, tables.table_path(data_dir, "probe_attempts"), out)
 
 
@@ -163,7 +168,9 @@ def stream_dead_community_alerts(spark: SparkSession, data_dir: str) -> DataFram
     from webhealth.plans.context import Pipeline
 
     communities = Pipeline(spark, data_dir).communities
-    out = fresh_path(spark, "streams", "dead_alerts")
+    # Communities are fixed for the life of a stream; those of new records start another.
+    crawl = input_key("/" + repr(signature(spark, tables.table_path(data_dir, "warc_records"))))
+    out = stream_folder(spark, data_dir, f"dead_alerts-{crawl}")
     return stream_dead_community_alerts_job(
         spark, tables.table_path(data_dir, "probe_attempts"), communities, out)
 
@@ -211,5 +218,5 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 
 def stream_domain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = D.parse_suffix_rules(tables.suffix_rules(spark, data_dir))
-    out = fresh_path(spark, "streams", "domain_pairs")
+    out = stream_folder(spark, data_dir, "domain_pairs")
     return stream_domain_pairs_job(spark, tables.table_path(data_dir, "warc_records"), rules, out)
