@@ -32,7 +32,7 @@ CONTEXT_WORDS = 6
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 QUOTED_SHARE, MISSPELLED_SHARE = 0.4, 0.9
 
-#: Contexts, for each use in a clean document and once more, at which a term weighs one half.
+#: Contexts, for each context in clean documents and once more, at which a term weighs one half.
 DOUBT = 10
 
 
@@ -180,8 +180,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Learn toxic terms from at most ``max_labelled`` labelled documents.
 
     A term needs ``min_contexts`` different preceding words in toxic documents,
-    so that many copies of one document count as one, and ``min_share`` of its
-    uses in toxic ones.  It weighs the more, the more contexts speak for it; one
+    and ``min_share`` of all its contexts in toxic ones.  Many copies of a
+    document, toxic or clean, so count as one.  It weighs the more, the more contexts speak for it; one
     that is rare, or that clean documents use as well, needs company to make a
     document toxic.  If a beginning of at least four letters qualifies but
     none of its words stands for most of it, the beginning itself is the term.
@@ -192,25 +192,25 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .join(F.broadcast(chosen), "id")
              .select("id", "toxic", F.split(F.lower("text"), SPARK_WORDS).alias("w")))
-    used = (texts.where("toxic = 1")
-            .select("id", F.explode(F.transform("w", lambda w, i: F.struct(
+    used = (texts.select("id", "toxic", F.explode(F.transform("w", lambda w, i: F.struct(
                 w.alias("word"), F.when(i > 0, F.get("w", i - 1)).alias("before")))).alias("u"))
-            .select("id", "u.word", F.xxhash64("u.before").alias("before")))
+            .select("id", "toxic", "u.word", F.xxhash64("u.before").alias("before")))
     starts = lambda frame, *more: frame.where(F.length("word").between(4, 40)).select(
         *more, F.explode(F.sequence(F.lit(4), F.length("word"))).alias("n"), "word").select(
         *more, F.substring("word", F.lit(1), F.col("n")).alias("start"),
         (F.col("n") == F.length("word")).alias("whole"))
-    toxic = (starts(used, "id", "before").groupBy("start")
+    toxic = (starts(used.where("toxic = 1"), "id", "before").groupBy("start")
              .agg(F.count_distinct("before").alias("contexts"), F.count_distinct("id").alias("n_docs"),
                   F.count_if("whole").alias("n_whole"), F.count("*").alias("n"))
              .where((F.col("contexts") >= min_contexts) & (F.col("n_docs") >= min_documents)))
-    plain = (texts.where("toxic = 0").select(F.explode("w").alias("word"))
-             .groupBy("word").agg(F.count("*").alias("uses")))
-    clean = starts(plain, "uses").groupBy("start").agg(F.sum("uses").alias("uses"))
-    uses = F.coalesce("uses", F.lit(0))
+    plain = used.where("toxic = 0").select("word", "before").distinct()
+    clean = (starts(plain, "before").groupBy("start")
+             .agg(F.count_distinct("before").alias("clean_contexts")))
+    doubts = F.coalesce("clean_contexts", F.lit(0))
     rows = (toxic.join(clean, "start", "left")
-            .where(F.col("contexts") / (F.col("contexts") + uses + 0.1) >= min_share)
-            .withColumn("weight", F.col("contexts") / (F.col("contexts") + DOUBT * (1 + uses))).orderBy(F.desc("contexts"), "start")
+            .where(F.col("contexts") / (F.col("contexts") + doubts + 0.1) >= min_share)
+            .withColumn("weight", F.col("contexts") / (F.col("contexts") + DOUBT * (1 + doubts)))
+            .orderBy(F.desc("contexts"), "start")
             .limit(max_terms).collect())
 
     lexicon = _terms({r["start"]: r for r in rows})
@@ -225,7 +225,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                     [pa.array([c[i] for c in close], pa.string()) for i in (0, 1)], ["word", "term"])
 
         # At most a few hundred words lie within the allowed edits of each term.
-        close = plain.select("word").mapInArrow(near, "word string, term string").collect()
+        close = plain.select("word").distinct().mapInArrow(near, "word string, term string").collect()
         lexicon.ordinary = frozenset(r["word"] for r in close)
         terms = [r["term"] for r in close]
         lexicon.exact = frozenset(t for t in terms if terms.count(t) >= 3)
