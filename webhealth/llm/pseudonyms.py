@@ -23,7 +23,7 @@ KEY_SETTING = "webhealth.llm.pseudonymKey"
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 #: Values given to a password, token or key, and access key ids.
-SECRET = (r"(?<=(?:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"']?)"
+SECRET = (r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"']?)"
           r"(?=[A-Za-z_+/-]{0,63}[0-9])[A-Za-z0-9_+/-]{8,128}"
           r"|(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
