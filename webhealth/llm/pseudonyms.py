@@ -4,7 +4,8 @@ Each value is permuted within its own format by a keyed Feistel network: a
 card number becomes another valid card number, a date another date, a letter
 another letter.  The permutation depends only on the key and the value, so one
 person's number gets one pseudonym in all documents (whatever its punctuation),
-different values stay different, and the key's owner can reverse it.
+different values stay different, and the key's owner can reverse it.  Only where
+a date with slashes had its day first can its pseudonym be read either way.
 
 Everything is a column expression; only documents with a digit or an ``@`` are
 searched for values at all.
@@ -29,7 +30,9 @@ SECRET = (r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"'
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
          r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)")
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-DATE = (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-]|\.\d)")
+#: A time may follow an ISO date.
+DATE = (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})"
+        r"(?![\w-]|\.\d))")
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|\.\d)"
 ANY_VALUE = "|".join([SECRET, EMAIL, DATE, SOCIAL, ADDRESS, PHONE, CARD])
@@ -115,14 +118,19 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Another date in the same notation; with slashes, the day comes first only if it must."""
+    slashed = r"^(\d\d)/(\d\d)/(\d{4})$"
     iso = F.regexp_replace(F.regexp_replace(value, r"^(\d\d)\.(\d\d)\.(\d{4})$", "$3-$2-$1"),
-                           r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2")
+                           slashed, "$3-$1-$2")
+    day_first = value.rlike(r"^(?:1[3-9]|[23]\d)/")
+    iso = F.when(day_first, F.regexp_replace(value, slashed, "$3-$2-$1")).otherwise(iso)
     day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     halves = permute(F.array(_symbol(F.floor(day / DAY_BASE), DAY_BASE, 0),
                              _symbol(day % DAY_BASE, DAY_BASE, 0)), key, "date")
     moved = F.transform(halves, lambda s: s["v"])
     new = F.date_add(F.lit(FIRST_DAY).cast("date"), moved[0] * DAY_BASE + moved[1])
     shown = (F.when(value.contains("."), F.date_format(new, "dd.MM.yyyy"))
+             .when(day_first, F.date_format(new, "dd/MM/yyyy"))
              .when(value.contains("/"), F.date_format(new, "MM/dd/yyyy"))
              .otherwise(F.date_format(new, "yyyy-MM-dd")))
     return F.when(day.between(0, DAY_BASE ** 2 - 1), shown).otherwise(value)
