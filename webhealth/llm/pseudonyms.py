@@ -28,7 +28,8 @@ SECRET = (r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"'
           r"(?=[A-Za-z_+/-]{0,63}[0-9])[A-Za-z0-9_+/-]{8,128}"
           r"|(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-         r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)")
+         r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+         r"|(?<![\w.-])(?:1[.-])?[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\w-]|\.\d)")
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 #: A time may follow an ISO date.
 DATE = (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})"
@@ -106,15 +107,34 @@ def _luhn(digits: Column) -> Column:
             .alias("sum"), (acc["i"] + 1).alias("i"))))["sum"]
 
 
-def _card(value: Column, key: str) -> Column:
-    numbers = F.transform(F.regexp_extract_all(value, F.lit("[0-9]"), F.lit(0)),
-                          lambda c: c.cast("int"))
+def _valid_card(value: Column) -> Column:
+    digits = F.transform(F.regexp_extract_all(value, F.lit("[0-9]"), F.lit(0)), lambda c: c.cast("int"))
+    return F.size(digits).between(13, 19) & (_luhn(digits) % 10 == 0)
+
+
+def _new_card(value: Column, key: str) -> Column:
     body = F.transform(permute(F.slice(_digits(value), F.lit(1), F.size(_digits(value)) - 1),
                                key, "card"), lambda s: s["v"])
     full = F.transform(F.array(body), lambda b: F.concat(b, F.array(
         (F.lit(10) - _luhn(F.concat(b, F.array(F.lit(0)))) % 10) % 10)))[0]
-    return F.when(_luhn(numbers) % 10 == 0,
-                  _refill(value, F.transform(full, lambda d: d.cast("string")))).otherwise(value)
+    return _refill(value, F.transform(full, lambda d: d.cast("string")))
+
+
+def _card(value: Column, key: str) -> Column:
+    """Another card number for the longest valid one; groups of digits around it stay."""
+    size = F.char_length(value)
+    edge = lambda at: ~F.substr(value, at, F.lit(1)).rlike("[0-9]")  # also before and after the value
+    places = F.sequence(F.lit(1), size)
+    starts = F.filter(places, lambda i: (i == 1) | edge(i - 1))
+    stops = F.filter(places, lambda i: (i == size) | edge(i + 1))
+    spans = F.flatten(F.transform(starts, lambda a: F.transform(
+        F.filter(stops, lambda b: b - a >= 12), lambda b: F.struct((b - a + 1).alias("n"), (-a).alias("at")))))
+    part = lambda s: F.substr(value, -s["at"], s["n"])
+    best = F.array_max(F.filter(spans, lambda s: _valid_card(part(s))))
+    return F.when(_valid_card(value), _new_card(value, key)).otherwise(F.coalesce(
+        F.transform(F.array(best), lambda s: F.concat(
+            F.substr(value, F.lit(1), -s["at"] - 1), _new_card(part(s), key),
+            F.substr(value, s["n"] - s["at"])))[0], value))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -152,6 +172,7 @@ def pseudonym(value: Column, key: str) -> Column:
     kept = F.regexp_extract(value, r"^(AKIA|\+\d{1,3}(?=[ .(-])|\+1)?(.*)$", 1)
     rest = F.regexp_extract(value, r"^(AKIA|\+\d{1,3}(?=[ .(-])|\+1)?(.*)$", 2)
     name = F.substring_index(value, "@", 1)
+    national = F.right(value, F.lit(12))
     return (F.when(value.contains("@"), F.concat(
                 _refill(name, _written(permute(_letters(name), key, "text"))), F.lit("@"),
                 F.substring_index(value, "@", -1)))
@@ -161,6 +182,9 @@ def pseudonym(value: Column, key: str) -> Column:
                   _refill(value, _written(permute(_digits(value), key, "social"))))
             .when(whole(r"[+(][\d ().-]+"), F.concat(
                 kept, _refill(rest, _written(permute(_digits(rest, True), key, "phone")))))
+            .when(whole(r"(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}"), F.concat(
+                F.regexp_extract(value, "^(?:1[.-])?", 0),
+                _refill(national, _written(permute(_digits(national, True), key, "phone")))))
             .when(whole(r"\d(?:[ -]?\d){12,18}"), _card(value, key))
             .otherwise(F.concat(kept, _refill(rest, _written(permute(_letters(rest), key, "text"))))))
 
