@@ -87,8 +87,13 @@ def flips(bits: list[int], most: int) -> np.ndarray:
                      for chosen in itertools.combinations(bits, n)], dtype=np.uint64)
 
 
-def _meetings(variants: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Owners of equal variants, as neighbours in the order of the variants."""
+def _meetings(variants: np.ndarray, owners: np.ndarray, outer: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Owners of equal variants, each beside the first one there.
+
+    ``outer`` owners are a full half radius away.  For an odd distance two of
+    them can be one bit too far apart, so another one comes first if there is any.
+    """
     ordered = np.sort(variants)
     shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(shared):
@@ -100,9 +105,10 @@ def _meetings(variants: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     at = np.flatnonzero(flag[slot(variants)])
     at = at[shared[np.minimum(np.searchsorted(shared, variants[at]), len(shared) - 1)]
             == variants[at]]
-    at = at[np.argsort(variants[at], kind="stable")]
+    at = at[np.lexsort((outer[at], variants[at]))]
     same = variants[at][1:] == variants[at][:-1]
-    return owners[at[:-1][same]], owners[at[1:][same]]
+    first = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(at)), 0))
+    return owners[at[first[1:][same]]], owners[at[1:][same]]
 
 
 def _pairs(own: np.ndarray, spot: np.ndarray, left: np.ndarray, bits: list[int]
@@ -114,9 +120,11 @@ def _pairs(own: np.ndarray, spot: np.ndarray, left: np.ndarray, bits: list[int]
     """
     masks = {n: flips(bits, n) for n in np.unique(left).tolist()}
     if len(bits) <= 8 or sum(len(masks[n]) * int((left == n).sum()) for n in masks) <= VARIANT_BLOCK:
-        made = [(np.repeat(own[left == n], len(m)), (spot[left == n][:, None] ^ m).ravel())
+        made = [(np.repeat(own[left == n], len(m)), (spot[left == n][:, None] ^ m).ravel(),
+                 np.tile(np.bitwise_count(m) == n, int((left == n).sum())))
                 for n, m in masks.items()]
-        yield _meetings(np.concatenate([v for _, v in made]), np.concatenate([o for o, _ in made]))
+        owners, variants, outer = map(np.concatenate, zip(*made))
+        yield _meetings(variants, owners, outer)
         return
     cut, rest = bits[:4], bits[4:]
     for region in flips(cut, len(cut)):
