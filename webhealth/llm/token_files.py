@@ -17,9 +17,12 @@ import bisect
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,10 +33,8 @@ from webhealth.session import fresh_path, ship_by_value
 ship_by_value(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
-#: Split texts at these characters only: no token of the vocabulary spans white space.
-SPLIT_AT = str.maketrans("\n\t", "  ")
-#: Limits of a task's memory of pieces already encoded.
-KNOWN_PIECES, KNOWN_LENGTH = 200_000, 40
+#: Texts tokenized at a time.
+GROUP = 5_000
 
 #: Row groups of 16 MB, pages of at most 64 kB or 1,000 documents.
 LAYOUT = {
@@ -49,31 +50,42 @@ LAYOUT = {
 
 
 class Encoder:
-    """Token ids of texts by a tokenizer file, remembering the pieces between spaces.
+    """Token ids of many texts at once by a tokenizer file; each distinct piece is encoded once.
 
-    Only for tokenizers that drop white space before they merge characters.
+    Only for byte-level tokenizers that lower-case texts and whose tokens don't span white space.
     """
 
-    def __init__(self, vocabulary: str, kind: str):
+    def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.kind = kind
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, as numbers of type ``kind``."""
-        pieces = text.translate(SPLIT_AT).split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            known = self.known
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: np.array(e.ids, dtype=self.kind).tobytes() for p, e in zip(new, coded)}
-        ids = b"".join([known[p] if p in known else fresh[p] for p in pieces])
-        if len(known) + len(fresh) > KNOWN_PIECES:
-            self.known = known = {"": b""}
-        known.update((p, v) for p, v in fresh.items() if len(p) <= KNOWN_LENGTH)
-        return ids
+        self.words = Tokenizer(self.tokenizer.model)  # all that plain lower-case words need
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each text."""
+        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        seen = pieces.flatten().dictionary_encode()
+        # A plain word and the signs behind it are encoded apart, as most signs are known.
+        word = pc.ascii_rtrim(seen.dictionary, punctuation)
+        plain = pc.and_(pc.string_is_ascii(word), pc.ascii_is_alpha(word))
+        parts = pa.concat_arrays([
+            pc.if_else(plain, pc.ascii_lower(word), seen.dictionary),
+            pc.if_else(plain, pc.ascii_ltrim(seen.dictionary, ascii_letters), "")]).dictionary_encode()
+        ids, ends = self._distinct(parts.dictionary.to_pylist())
+
+        pairs = parts.indices.to_numpy().reshape(2, -1).T[seen.indices.to_numpy()].ravel()
+        size = np.diff(ends, prepend=0)[pairs]
+        stops = np.append(0, np.cumsum(size))
+        places = np.repeat(ends[pairs] - stops[1:], size) + np.arange(stops[-1])
+        return ids[places], np.diff(stops[2 * pieces.offsets.to_numpy()])
+
+    def _distinct(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and where each part ends."""
+        plain = [p.isascii() and p.isalpha() for p in parts]
+        words = self.words.encode_batch_fast([p for p, w in zip(parts, plain) if w], add_special_tokens=False)
+        others = self.tokenizer.encode_batch_fast([p for p, w in zip(parts, plain) if not w],
+                                                  add_special_tokens=False)
+        coded = {True: iter(words), False: iter(others)}
+        ids = [next(coded[w]).ids for w in plain]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum([len(i) for i in ids], dtype=np.int64)
 
 
 def _range_starts(docs: DataFrame, parts: int) -> list[tuple]:
@@ -114,18 +126,20 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(shared.value, kind)
-        end = np.array([end_id], dtype=kind).tobytes()
+        encoder = Encoder(shared.value)
         for batch in batches:
-            names, rows = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            part = [max(0, bisect.bisect_right(starts, _order(n, r)) - 1)
-                    for n, r in zip(names, rows)]
-            for at in range(0, len(batch), 256):
-                some = slice(at, at + 256)
-                ids = [encoder.encode(t.as_py() or "") + end for t in batch.column(1)[some]]
+            for at in range(0, len(batch), GROUP):
+                some = batch.slice(at, GROUP)
+                ids, counts = encoder.encode(some.column(1))
+                ends = np.cumsum(counts)
+                ids = np.insert(ids, ends, end_id).astype(kind)
+                ends = (ends + np.arange(1, len(ends) + 1)) * ids.itemsize
+                part = [max(0, bisect.bisect_right(starts, _order(n, r)) - 1)
+                        for n, r in zip(some.column(0).to_pylist(), some.column(2).to_pylist())]
+                packed = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[some], pa.array(rows[some], pa.int64()),
-                     pa.array(part[some], pa.int32()), pa.array(ids, pa.binary())],
+                    [some.column(0), some.column(2), pa.array(part, pa.int32()), packed.cast(pa.binary())],
                     ["doc_id", "row", "part", "ids"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
