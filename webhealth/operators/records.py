@@ -19,8 +19,9 @@ from webhealth.functions.urls import crawl_of
 
 RECORD_TYPES = ("warcinfo", "request", "response", "revisit", "metadata")
 
-VALID_COLUMNS = ("record_id", "warc_file", "offset", "warc_type", "target_uri",
-                 "warc_date", "content_length", "block", "crawl")
+VALID_COLUMNS = ("record_id", "warc_file", "offset", "member_length", "warc_type", "target_uri",
+                 "warc_date", "ip_address", "content_type", "concurrent_to", "payload_digest",
+                 "content_length", "block", "crawl")
 
 INDEX_COLUMNS = ("record_id", "warc_file", "offset", "length", "url", "ts",
                  "status", "mime", "digest")

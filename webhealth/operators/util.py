@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webhealth.session import checkpoint_dir
+from webhealth.session import checkpoint_dir, fresh_path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` to the shared folder and continue from there.
 
     This cuts the lineage of iterative jobs and survives the loss of an
-    executor, unlike a cache or a local checkpoint.
+    executor, unlike a cache or a local checkpoint.  Spark's own reliable
+    checkpoint would compute ``df`` twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "stages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

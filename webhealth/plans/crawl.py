@@ -28,9 +28,10 @@ def warc_scan_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.warc_records(spark, data_dir)
     R.quarantine(records).write.mode("overwrite").parquet(_out(spark, data_dir, "quarantine"))
     return select_columns(R.validate_records(records),
-                          "record_id string, warc_file string, offset bigint, warc_type string, "
-                          "target_uri string, warc_date timestamp, content_length bigint, "
-                          "block binary, crawl string")
+                          "record_id string, warc_file string, offset bigint, member_length bigint, "
+                          "warc_type string, target_uri string, warc_date timestamp, ip_address string, "
+                          "content_type string, concurrent_to string, payload_digest string, "
+                          "content_length bigint, block binary, crawl string")
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
 from webhealth.operators import graph as G
+from webhealth.operators.centrality import harmonic_centrality
+from webhealth.operators.modularity import modularity_communities as merged_communities
 from webhealth.operators.util import materialize, top_k
 from webhealth.plans.context import Pipeline
 from webhealth.session import input_key, work_path
@@ -40,6 +42,17 @@ def label_propagation_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir, lpa_rounds=1).communities
 
 
+def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities that no merge would improve, at least as modular as those of label propagation."""
+    p = Pipeline(spark, data_dir)
+    return merged_communities(p.graph, p.communities)
+
+
+def central_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sites lead to each site, and by how few clicks, both estimated."""
+    return harmonic_centrality(Pipeline(spark, data_dir).graph)
+
+
 def lpa_round_changes(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     """Labels changed and labels left after each round, without stopping early."""
     trace: list = []
