@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from webhealth.session import fresh_path, ship_by_value
 
 ship_by_value(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
-#: Texts tokenized at a time.
-GROUP = 5_000
+#: Texts tokenized at a time, and distinct pieces given to the tokenizer at a time.
+GROUP, CALL = 10_000, 5_000
 
 #: Row groups of 16 MB, pages of at most 64 kB or 1,000 documents.
 LAYOUT = {
@@ -52,40 +53,59 @@ LAYOUT = {
 class Encoder:
     """Token ids of many texts at once by a tokenizer file; each distinct piece is encoded once.
 
-    Only for byte-level tokenizers that lower-case texts and whose tokens don't span white space.
+    Only for byte-level tokenizers that lower-case texts and mark the last token of a word.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.words = Tokenizer(self.tokenizer.model)  # all that plain lower-case words need
+        self.words.pre_tokenizer = WhitespaceSplit()
+        suffix = self.words.model.end_of_word_suffix
+        self.last = np.zeros(self.words.get_vocab_size(), bool)
+        self.last[[i for token, i in self.words.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         seen = pieces.flatten().dictionary_encode()
         # A plain word and the signs behind it are encoded apart, as most signs are known.
         word = pc.ascii_rtrim(seen.dictionary, punctuation)
-        plain = pc.and_(pc.string_is_ascii(word), pc.ascii_is_alpha(word))
+        plain = _is_plain(word)
         parts = pa.concat_arrays([
             pc.if_else(plain, pc.ascii_lower(word), seen.dictionary),
             pc.if_else(plain, pc.ascii_ltrim(seen.dictionary, ascii_letters), "")]).dictionary_encode()
-        ids, ends = self._distinct(parts.dictionary.to_pylist())
-
-        pairs = parts.indices.to_numpy().reshape(2, -1).T[seen.indices.to_numpy()].ravel()
-        size = np.diff(ends, prepend=0)[pairs]
+        plain = _is_plain(parts.dictionary)
+        ids, sizes = zip(*self._words(parts.dictionary.filter(plain)),
+                         *self._others(parts.dictionary.filter(pc.invert(plain))))
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        ends = np.cumsum(sizes)
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(plain, np.cumsum(plain), np.cumsum(~plain) + plain.sum()) - 1
+
+        pairs = place[parts.indices.to_numpy()].reshape(2, -1).T[seen.indices.to_numpy()].ravel()
+        size = sizes[pairs]
         stops = np.append(0, np.cumsum(size))
-        places = np.repeat(ends[pairs] - stops[1:], size) + np.arange(stops[-1])
+        places = np.repeat(ends[pairs] - stops[1:], size)
+        places += np.arange(stops[-1])
         return ids[places], np.diff(stops[2 * pieces.offsets.to_numpy()])
 
-    def _distinct(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all parts in a row, and where each part ends."""
-        plain = [p.isascii() and p.isalpha() for p in parts]
-        words = self.words.encode_batch_fast([p for p, w in zip(parts, plain) if w], add_special_tokens=False)
-        others = self.tokenizer.encode_batch_fast([p for p, w in zip(parts, plain) if not w],
-                                                  add_special_tokens=False)
-        coded = {True: iter(words), False: iter(others)}
-        ids = [next(coded[w]).ids for w in plain]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum([len(i) for i in ids], dtype=np.int64)
+    def _words(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of plain words in a row, and the number of each word's ids, call by call."""
+        for at in range(0, len(words), CALL):
+            text = " ".join(words[at:at + CALL].to_pylist())
+            ids = np.array(self.words.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            yield ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+
+    def _others(self, parts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for parts of any kind."""
+        for at in range(0, max(1, len(parts)), CALL):
+            coded = self.tokenizer.encode_batch_fast(parts[at:at + CALL].to_pylist(), add_special_tokens=False)
+            ids = [e.ids for e in coded]
+            yield np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+def _is_plain(parts: pa.Array) -> pa.Array:
+    return pc.and_(pc.string_is_ascii(parts), pc.ascii_is_alpha(parts))
 
 
 def _range_starts(docs: DataFrame, parts: int) -> list[tuple]:
@@ -145,8 +165,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                some = batch.slice(at, 64)
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
                 ids = [np.frombuffer(b.as_buffer(), dtype=kind) for b in some.column(2)]
                 ends = np.cumsum([0] + [len(i) for i in ids])
                 yield pa.RecordBatch.from_arrays(
