@@ -35,7 +35,7 @@ ship_by_value(__name__)
 
 VOCABULARY = "word_bpe_49k.json"
 #: Texts tokenized at a time, and distinct pieces given to the tokenizer at a time.
-GROUP, CALL = 3_000, 5_000
+GROUP, CALL = 5_000, 5_000
 
 #: Row groups of 16 MB, pages of at most 64 kB or 1,000 documents.
 LAYOUT = {
