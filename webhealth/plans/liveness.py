@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webhealth.operators import liveness as L
+from webhealth.operators.util import materialize
 from webhealth.plans.context import Pipeline, select_columns
 from webhealth.session import fresh_path, input_key, work_path
-from webhealth.sources import tables
+from webhealth.sources import store, tables
 from webhealth.sources.store import VersionedTable
 
 
@@ -170,6 +171,47 @@ def domains_to_liveness(spark: SparkSession, data_dir: str, campaign: str = "202
     return select_columns(out, "url string, isAlive boolean")
 
 
+def ask_listed_names(spark: SparkSession, names: DataFrame, probe: Callable[[DataFrame], DataFrame],
+                     log_path: str, per_batch: int = 600) -> int:
+    """Probe every name that the log at ``log_path`` lacks; returns the number of batches sent.
+
+    Names are sent in batches of about ``per_batch``, and a batch is logged before the
+    next one starts.  After a stop, a new call asks only for names without a logged
+    attempt: at most one batch of requests is sent again.
+    """
+    names = names.where("name is not null").distinct()
+    if store.exists(spark, log_path):
+        names = names.join(spark.read.parquet(log_path).select("name"), "name", "left_anti")
+    pending = materialize(names)
+    batches = -(-pending.count() // per_batch)
+    if not batches:
+        return 0
+    # Sorted by batch, so that each one reads little more than its own rows.
+    batch = F.pmod(F.xxhash64("name"), F.lit(batches)).alias("batch")
+    pending = materialize(L.probe_targets(pending).select("*", batch).orderBy("batch"))
+    for number in range(batches):
+        probe(pending.where(F.col("batch") == number).drop("batch")).write.mode("append").parquet(log_path)
+    return batches
+
+
+def listed_names_job(spark: SparkSession, vertices_csv: str, probe: Callable[[DataFrame], DataFrame],
+                     log_path: str, out_path: str, per_batch: int = 600) -> DataFrame:
+    """Ask for every name of a vertex CSV once and write ``url, isAlive`` for each.
+
+    ``probe`` sends the requests (see ``operators.probing.probe_domains``).  A name is
+    alive if its latest attempt got a status outside 400 to 599.  The job can be stopped
+    and called again with the same ``log_path``; use a new one to ask all names anew.
+    """
+    names = tables.read_vertex_names(spark, vertices_csv).where("name is not null").distinct()
+    ask_listed_names(spark, names, probe, log_path, per_batch)
+    asked = (L.classify_attempts(spark.read.parquet(log_path)).groupBy("name")
+             .agg(F.max_by("is_alive", F.struct("probed_at", "probe_id")).alias("is_alive"))
+             if store.exists(spark, log_path) else spark.createDataFrame([], "name string, is_alive boolean"))
+    tables.write_liveness(names.join(asked, "name", "left").select(
+        F.col("name").alias("url"), F.coalesce("is_alive", F.lit(False)).alias("isAlive")), out_path)
+    return tables.read_csv(spark, out_path, "url string, isAlive boolean")
+
+
 # --- slow recheck of the names the fast pass found dead ----------------------
 
 def recheck_dead(attempts: DataFrame, targets: DataFrame, transport, campaign: str,
