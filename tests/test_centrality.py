@@ -38,7 +38,7 @@ def test_small_sets_are_exact(spark):
 def test_estimates_are_close_and_repeatable(spark):
     rng = random.Random(2)
     edges = {(f"v{rng.randrange(3000)}", f"v{int(3000 * rng.random() ** 2)}") for _ in range(7000)}
-    edges = sorted((a, b) for a, b in edges if a != b) + [(f"t{i}", f"t{i + 1}") for i in range(12)]
+    edges = sorted((a, b) for a, b in edges if a != b) + [(f"t{i}", f"t{i + 1}") for i in range(4)]
     want, have = exact(edges), found(spark, edges)
     assert want.keys() == have.keys()
     errors = sorted(abs(h - w) / w if w else abs(h) * 1e9

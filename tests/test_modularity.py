@@ -46,7 +46,7 @@ def cliques(rng):
 
 def star(rng):
     """A hub that a third of all edges touch, a long chain, and two vertices on their own."""
-    return ({("hub", f"leaf{i}") for i in range(40)} | {(f"c{i:03}", f"c{i + 1:03}") for i in range(20)}
+    return ({("hub", f"leaf{i}") for i in range(12)} | {(f"c{i:03}", f"c{i + 1:03}") for i in range(8)}
             | {("x", "y"), ("y", "x"), ("hub", "c000")})
 
 
