@@ -142,10 +142,9 @@ def test_crawl_job_writes_every_export(spark, sf0001, scratch_dir):
 
 
 def test_liveness_merge_is_idempotent(spark, scratch_dir):
-    from webhealth.plans.liveness import current_liveness, merge_liveness
-    from webhealth.sources.store import VersionedTable
+    from webhealth.plans.liveness import current_liveness, liveness_table, merge_liveness
 
-    table = VersionedTable(spark, os.path.join(scratch_dir, "live"))
+    table = liveness_table(spark, os.path.join(scratch_dir, "live"))
     april = spark.createDataFrame([("a.t", True), ("b.t", False)], "name string, is_alive boolean")
     october = spark.createDataFrame([("a.t", False), ("c.t", True)], "name string, is_alive boolean")
     merge_liveness(table, april, "2021-04")

@@ -12,7 +12,7 @@ from webhealth.operators.util import materialize
 from webhealth.plans.context import Pipeline, select_columns
 from webhealth.session import fresh_path, input_key, work_path
 from webhealth.sources import store, tables
-from webhealth.sources.store import VersionedTable
+from webhealth.sources.store import PartitionedTable
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,35 +79,36 @@ LIVENESS_TABLE = ("name string, is_alive boolean, campaign string, first_seen_ca
                   "campaigns array<string>")
 
 
-def merge_liveness(table: VersionedTable, verdicts: DataFrame, campaign: str) -> str:
+def liveness_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored table of current verdicts, by name."""
+    return PartitionedTable(spark, path, ["name"], LIVENESS_TABLE)
+
+
+def merge_liveness(table: PartitionedTable, verdicts: DataFrame, campaign: str) -> None:
     """Merge one campaign's ``(name, is_alive)`` verdicts into the table by name.
 
     The newest campaign's verdict replaces older ones; the set of merged
     campaigns is kept per name, so merging a campaign again changes nothing.
     """
-    spark = verdicts.sparkSession
-    current = table.read()
-    if current is None:
-        current = spark.createDataFrame([], LIVENESS_TABLE)
-    new = verdicts.select("name", F.col("is_alive").alias("new_alive"),
-                          F.lit(campaign).alias("new_campaign"))
-    both = current.join(new, "name", "full_outer")
-    has_new = F.col("new_campaign").isNotNull()
-    take_new = has_new & (F.col("campaign").isNull() | (F.col("new_campaign") >= F.col("campaign")))
-    merged = both.select(
-        "name",
-        F.when(take_new, F.col("new_alive")).otherwise(F.col("is_alive")).alias("is_alive"),
-        F.when(take_new, F.col("new_campaign")).otherwise(F.col("campaign")).alias("campaign"),
-        F.when(F.col("first_seen_campaign").isNull(), F.col("new_campaign"))
-        .when(has_new, F.least("first_seen_campaign", "new_campaign"))
-        .otherwise(F.col("first_seen_campaign")).alias("first_seen_campaign"),
-        F.array_sort(F.array_union(F.coalesce("campaigns", F.array().cast("array<string>")),
-                                   F.when(has_new, F.array("new_campaign"))
-                                   .otherwise(F.array().cast("array<string>")))).alias("campaigns"))
-    return table.commit(merged)
-
-
-def current_liveness(table: VersionedTable) -> DataFrame:
+    def combine(current: DataFrame, new: DataFrame) -> DataFrame:
+        both = current.join(new, "name", "full_outer")
+        has_new = F.col("new_campaign").isNotNull()
+        take_new = has_new & (F.col("campaign").isNull() | (F.col("new_campaign") >= F.col("campaign")))
+        none = F.array().cast("array<string>")
+        return both.select(
+            "name",
+            F.when(take_new, F.col("new_alive")).otherwise(F.col("is_alive")).alias("is_alive"),
+            F.when(take_new, F.col("new_campaign")).otherwise(F.col("campaign")).alias("campaign"),
+            F.least("first_seen_campaign", "new_campaign").alias("first_seen_campaign"),
+            F.array_sort(F.array_union(F.coalesce("campaigns", none),
+                                       F.when(has_new, F.array("new_campaign")).otherwise(none)))
+            .alias("campaigns"))
+
+    table.merge(verdicts.select("name", F.col("is_alive").alias("new_alive"),
+                                F.lit(campaign).alias("new_campaign")), combine)
+
+
+def current_liveness(table: PartitionedTable) -> DataFrame:
     """The merged table: ``name, is_alive, campaign, first_seen_campaign, n_campaigns``."""
     return table.read().select("name", "is_alive", "campaign", "first_seen_campaign",
                                F.size("campaigns").cast("bigint").alias("n_campaigns"))
@@ -116,7 +117,7 @@ def current_liveness(table: VersionedTable) -> DataFrame:
 def liveness_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge every campaign of the log, oldest first, into a liveness table."""
     final = L.final_liveness(L.classify_attempts(_attempts(spark, data_dir)))
-    table = VersionedTable(spark, table_path or work_path(spark, "liveness_table", input_key(data_dir)))
+    table = liveness_table(spark, table_path or work_path(spark, "liveness_table", input_key(data_dir)))
     campaigns = sorted(r["campaign"] for r in final.select("campaign").distinct().collect())
     for campaign in campaigns:
         merge_liveness(table, final.where(F.col("campaign") == campaign), campaign)

@@ -2,10 +2,10 @@
 
 Every job reads its input as a file stream, keeps its running state in
 Spark's state store (checkpointed below the shared folder), and writes its
-result to a versioned table through ``foreachBatch``.  A replayed
-micro-batch writes the same rows again, and a restart resumes from the
-checkpoint, so results are exactly the batch results however the input is
-batched.
+result to a stored table through ``foreachBatch``, which rewrites only the
+parts of the table that the batch's keys fall in.  A replayed micro-batch
+writes the same rows again, and a restart resumes from the checkpoint, so
+results are exactly the batch results however the input is batched.
 
 Repeated probe rows are dropped per ``probe_id``.  All ids stay in the state
 store, so that rows count however late they are logged.
@@ -20,14 +20,15 @@ from webhealth.functions.liveness import attempt_alive
 from webhealth.operators import domains as D
 from webhealth.operators import health as HL
 from webhealth.operators import pages as P
+from webhealth.operators.util import materialize
 from webhealth.session import input_key, work_path
 from webhealth.sources import tables
-from webhealth.sources.store import VersionedTable, is_file, signature
+from webhealth.sources.store import PartitionedTable, is_file, signature
 
 
 def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a stream over ``data_dir`` keeps its progress and output, also for later runs."""
-    return work_path(spark, "streams", input_key(data_dir), name)
+    return work_path(spark, "stream_tables", input_key(data_dir), name)
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -53,12 +54,12 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def merge_by_key(table: VersionedTable, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; idempotent on replay."""
-    current = table.read()
-    merged = updates if current is None else (
-        current.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
-    table.commit(merged)
+def _kept_current(updates: DataFrame, key: list[str], out: str) -> DataFrame:
+    """Run a stream of rows that replace those of equal key, and return the table they make."""
+    table = PartitionedTable(updates.sparkSession, f"{out}/table", key, updates.schema)
+    _run(updates.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, _batch_id: table.merge(batch)), f"{out}/checkpoint")
+    return table.read()
 
 
 def deduped_attempts(attempts: DataFrame) -> DataFrame:
@@ -82,15 +83,7 @@ def stream_liveness_job(spark: SparkSession, attempts_path: str, out: str,
                      F.count("*").alias("n_attempts"),
                      F.min("probed_at").alias("first_probed_at"),
                      F.max("probed_at").alias("last_probed_at")))
-    table = VersionedTable(spark, f"{out}/table")
-
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(table, batch, ["campaign", "name"])
-
-    _run(verdicts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    return table.read() if table.latest_path() else spark.createDataFrame(
-        [], "campaign string, name string, is_alive boolean, n_attempts bigint, "
-            "first_probed_at timestamp, last_probed_at timestamp")
+    return _kept_current(verdicts, ["campaign", "name"], out)
 
 
 def stream_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +101,7 @@ def stream_probe_rate_job(spark: SparkSession, attempts_path: str, out: str,
             .agg(F.count("*").alias("n_attempts"), F.count_if("is_alive").alias("n_alive"))
             .select("campaign", "pass_name", F.col("w.start").alias("minute"),
                     "n_attempts", "n_alive"))
-    table = VersionedTable(spark, f"{out}/table")
-
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(table, batch, ["campaign", "pass_name", "minute"])
-
-    _run(rate.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    return table.read()
+    return _kept_current(rate, ["campaign", "pass_name", "minute"], out)
 
 
 def stream_probe_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,28 +127,23 @@ def stream_dead_community_alerts_job(spark: SparkSession, attempts_path: str,
     verdicts = (deduped_attempts(attempts).groupBy("name")
                 .agg(F.bool_or("is_alive").alias("is_alive")))
     members = communities.select("id", "name", "label")
-    verdict_table = VersionedTable(spark, f"{out}/verdicts")
-    alert_table = VersionedTable(spark, f"{out}/alerts")
+    verdict_table = PartitionedTable(spark, f"{out}/verdicts", ["name"], verdicts.schema)
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        merge_by_key(verdict_table, batch, ["name"])
+    def dead_among(members: DataFrame) -> DataFrame:
         current = verdict_table.read().withColumn("campaign", F.lit(campaign))
+        return HL.dead_communities(HL.community_health(HL.site_status(members, current, campaign)), **limits)
+
+    alert_table = PartitionedTable(spark, f"{out}/alerts", ["label"], dead_among(members).schema)
+
+    def sink(batch: DataFrame, _batch_id: int) -> None:
+        batch = materialize(batch)
+        verdict_table.merge(batch)
         touched = members.join(batch.select("name"), "name", "left_semi").select("label").distinct()
-        status = HL.site_status(members.join(touched, "label", "left_semi"), current, campaign)
-        dead = HL.dead_communities(HL.community_health(status), **limits)
-        previous = alert_table.read()
-        alerts = dead if previous is None else (
-            previous.join(touched, "label", "left_anti").unionByName(dead))
-        alert_table.commit(alerts)
-        batch.unpersist()
+        alert_table.merge(touched, lambda old, labels: old.join(labels, "label", "left_anti").unionByName(
+            dead_among(members.join(labels, "label", "left_semi"))))
 
     _run(verdicts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    result = alert_table.read()
-    if result is None:
-        result = HL.dead_communities(HL.community_health(
-            members.select("id", "name", "label").withColumn("is_alive", F.lit(None).cast("boolean"))))
-    return result
+    return alert_table.read()
 
 
 def stream_dead_community_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
