@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
 from webhealth.operators import graph as G
+from webhealth.operators.bow_tie import bow_tie as parts_of_bow_tie
 from webhealth.operators.centrality import harmonic_centrality
+from webhealth.operators.cohesion import community_cohesion as cohesion
 from webhealth.operators.modularity import modularity_communities as merged_communities
 from webhealth.operators.util import materialize, top_k
 from webhealth.plans.context import Pipeline
@@ -53,6 +55,17 @@ def central_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonic_centrality(Pipeline(spark, data_dir).graph)
 
 
+def bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites are in the core of the link graph, lead to it, or can be reached from it."""
+    return parts_of_bow_tie(Pipeline(spark, data_dir).graph)
+
+
+def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, triangles and clustering of each community."""
+    p = Pipeline(spark, data_dir)
+    return cohesion(C.community_subgraph(p.graph.edges, p.communities), p.communities)
+
+
 def lpa_round_changes(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     """Labels changed and labels left after each round, without stopping early."""
     trace: list = []

@@ -11,6 +11,8 @@ from webhealth.operators import domains as D
 from webhealth.operators import health as HL
 from webhealth.operators.graph import hit_risk
 from webhealth.operators.liveness import FIRST_CAMPAIGN, last_outcomes
+from webhealth.operators.redirects import redirect_ends, redirects, with_sites
+from webhealth.operators.util import materialize
 from webhealth.plans.context import Pipeline
 
 LAST_CAMPAIGN = "2021-10"
@@ -90,3 +92,13 @@ def dead_end_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     dead_sites = p.communities.join(p.dead().select("label"), "label", "left_semi")
     return hit_risk(p.graph, dead_sites).withColumnRenamed("is_target", "in_dead_community")
+
+
+def redirect_targets(spark: SparkSession, data_dir: str, campaign: str = FIRST_CAMPAIGN) -> DataFrame:
+    """Where each redirecting URL ends, and whether its old and new site are alive."""
+    p = Pipeline(spark, data_dir)
+    ends = materialize(redirect_ends(redirects(p.records))
+                       .withColumns({"url_host": host_of("url"), "final_host": host_of("final_url")}))
+    hosts = ends.select(F.explode(F.array("url_host", "final_host")).alias("host"))
+    verdicts = p.final.where(F.col("campaign") == campaign)
+    return with_sites(ends, D.apex_lookup(hosts, p.rules), verdicts)
