@@ -30,6 +30,10 @@ RECORD_END = "\r\n\r\n"
 ORIGIN, NUMBER, TOTAL = "WARC-Segment-Origin-ID", "WARC-Segment-Number", "WARC-Segment-Total-Length"
 PARTS = ("record_id string, type string, refers_to string, digest string, number int, "
          "total long, block binary")
+#: What stands for a record that nothing can be read of.
+DAMAGED = (None, "damaged", None, None, 0, None, None)
+#: How a gzip member starts, and how many bytes of a file are unpacked at a time.
+GZIP_START, GZIP_BYTES = b"\x1f\x8b\x08", 65_536
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -73,8 +77,10 @@ def _segments(name: str, url: str, payload: bytes, digest: str, refers_to: str |
     """The records of one page, without the two line breaks that end each."""
     chunks = [payload[at:at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES)]
     framed = b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
-    block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-             b"Transfer-Encoding: chunked\r\n\r\n") + (b"" if refers_to else framed)
+    # A revisit keeps the response's header, with the payload's length, but not the payload.
+    body = b"Content-Length: %d\r\n\r\n" % len(payload) if refers_to else \
+        b"Transfer-Encoding: chunked\r\n\r\n" + framed
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" + body
     # Line breaks in a URL would end the header field.
     fields = [("WARC-Type", "revisit" if refers_to else "response"), ("WARC-Record-ID", f"<{name}>"),
               ("WARC-Target-URI", re.sub(r"[\r\n]", "", url)), ("WARC-Payload-Digest", f"sha1:{digest}"),
@@ -116,42 +122,88 @@ def write_archives(records: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
+def unzipped(data: bytes) -> Iterator[bytes | None]:
+    """The content of a plain or gzipped file, with None where damage interrupts it.
+
+    Reading goes on at the next gzip member.  Time grows with the file, not with its members.
+    """
+    if data[:2] != GZIP_START[:2]:
+        yield data
+        return
+    view, start, at, out, member = memoryview(data), 0, 0, [], zlib.decompressobj(31)
+    while at < len(view):
+        piece = view[at:at + GZIP_BYTES]
+        try:
+            out.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        except zlib.error:
+            yield b"".join(out)
+            if data[start:].strip(b"\0"):  # zeros may fill up a file
+                yield None
+            at, out = data.find(GZIP_START, start + 1), []
+            if at < 0:
+                return
+            start, member = at, zlib.decompressobj(31)
+        if member.eof:
+            start, member = at, zlib.decompressobj(31)
+    yield b"".join(out)
+
+
 def parse_archive(data: bytes) -> Iterator[tuple]:
-    """The records of an uncompressed archive, one tuple of ``PARTS`` each."""
+    """The records of an uncompressed archive, one tuple of ``PARTS`` each.
+
+    A record that is cut short or gives no length has a null block.
+    """
+    number = lambda text: int(text) if text and text.isdecimal() else None
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
-        head_end = data.index(b"\r\n\r\n", at)
+        head_end = data.find(b"\r\n\r\n", at)
+        if head_end < 0:
+            yield DAMAGED
+            return
         fields = {k.strip().lower(): v.strip() for k, _, v in (
             line.partition(":") for line in data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:])}
         get = lambda name: fields.get(name.lower(), "").strip("<>") or None
-        start, length = head_end + 4, int(fields["content-length"])
-        total = get(TOTAL)
+        start, length = head_end + 4, number(get("Content-Length"))
+        at = start + (length or 0)
         yield (get(ORIGIN) or get("WARC-Record-ID"), get("WARC-Type"), get("WARC-Refers-To"),
                (get("WARC-Payload-Digest") or "").removeprefix("sha1:") or None,
-               int(get(NUMBER) or 0), total and int(total), data[start:start + length])
-        at = start + length
+               number(get(NUMBER)) or 0, number(get(TOTAL)),
+               None if length is None or at > len(data) else data[start:at])
 
 
-def http_payload(block: bytes) -> bytes:
-    """The body of an HTTP response, with chunked transfer coding undone."""
+def http_payload(block: bytes) -> bytes | None:
+    """The body of an HTTP response, with chunked transfer coding undone; None if that is damaged."""
     head, _, body = block.partition(b"\r\n\r\n")
     if not re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", head):
         return body
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:
-        size = int(body[at:end].split(b";")[0], 16)
-        if not size:
-            break
-        parts.append(body[end + 2:end + 2 + size])
-        at = end + 4 + size
-    return b"".join(parts)
+        size = body[at:end].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]+", size):
+            return None
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return None
+
+
+def payload_length(kind: str | None, block: bytes, payload: bytes | None) -> int | None:
+    """The length of a record's payload, which for a revisit stands in the header it keeps."""
+    told = re.search(rb"(?im)^content-length:\s*(\d+)", block.partition(b"\r\n\r\n")[0])
+    if kind == "revisit" and told:
+        return int(told[1])
+    return None if payload is None else len(payload)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``record_id, type, refers_to, digest, payload`` of the records below ``path``.
+    """``record_id, type, refers_to, digest, payload, payload_bytes`` of the records below ``path``.
 
-    Segments are put together by origin; a record with a missing segment or a
-    wrong total length has a null payload.  Each file is parsed as a whole and
+    Segments are put together by origin; a record that is cut short, misses a segment or
+    has a wrong total length has a null payload.  Where a file is damaged beyond that, a row
+    of type ``damaged`` says so, and the other records are read.  The payload of a revisit is
+    empty; ``payload_bytes`` is then the length of the stored one.  Each file is parsed as a whole and
     must fit into a task's memory; the files written here do.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,27 +211,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         kinds = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
         for batch in batches:
             for content in batch.column(0):
-                data = content.as_py()
-                whole = []
-                while data[:2] == b"\x1f\x8b":  # one or many gzip members
-                    member = zlib.decompressobj(31)
-                    whole.append(member.decompress(data))
-                    data = member.unused_data
                 rows, size = [], 0
-                for row in parse_archive(b"".join(whole) or data):
-                    rows.append(row)
-                    size += len(row[-1])
-                    if size > 4_000_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows, size = [], 0
+                for run in unzipped(content.as_py()):
+                    for row in [DAMAGED] if run is None else parse_archive(run):
+                        rows.append(row)
+                        size += len(row[-1] or b"") + 100
+                        if size > 4_000_000:
+                            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                            rows, size = [], 0
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = [None if b is None else http_payload(b) for b in batch.column(4).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(bodies, pa.binary())],
-                                             ["record_id", "type", "refers_to", "digest", "payload"])
+            blocks = batch.column(4).to_pylist()
+            bodies = [None if b is None else http_payload(b) for b in blocks]
+            sizes = [None if b is None else payload_length(kind, b, body)
+                     for kind, b, body in zip(batch.column(1).to_pylist(), blocks, bodies)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(bodies, pa.binary()), pa.array(sizes, pa.int64())],
+                ["record_id", "type", "refers_to", "digest", "payload", "payload_bytes"])
 
     parts = (spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, PARTS))
     single = parts.where("number = 0").select("record_id", "type", "refers_to", "digest", "block")
@@ -191,7 +242,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select("record_id", "first.*", F.when((F.col("n") == F.col("last")) & (
             F.octet_length("block") == F.col("total")), F.col("block")).alias("block")))
     return single.union(joined).mapInArrow(
-        decode, "record_id string, type string, refers_to string, digest string, payload binary")
+        decode, "record_id string, type string, refers_to string, digest string, payload binary, "
+        "payload_bytes long")
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,13 +251,8 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "archives")
     write_archives(plan_records(spark.read.parquet(f"{data_dir}/pages.parquet")), path)
     page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)", 1).try_cast("long")
-    found = read_archives(spark, path).select(
-        page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"),
-        sha1_base32(F.col("payload")).alias("own_digest"), "digest", F.col("type").alias("record_type"),
-        page("refers_to").alias("refers_to"))
-    stored = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("stored_id"))
-              .agg(F.first("own_bytes").alias("stored_bytes"), F.first("own_digest").alias("stored_digest")))
-    return (found.join(stored, F.col("refers_to") == F.col("stored_id"), "left")
-            .select("page_id", F.coalesce("stored_bytes", "own_bytes").alias("payload_bytes"),
-                    F.coalesce("stored_digest", "own_digest").alias("payload_digest"),
-                    "record_type", "refers_to"))
+    is_revisit = F.col("type") == "revisit"
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.when(is_revisit, F.col("digest")).otherwise(sha1_base32(F.col("payload"))).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
