@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webhealth.operators import util
@@ -58,10 +58,14 @@ def dead_community_sites(dead: DataFrame, status: DataFrame, ranks: DataFrame) -
             .select("name", "label", "is_alive", "rank"))
 
 
+def rank_band() -> Column:
+    """The band of a ``rank``: each holds ranks up to twice those of the one below."""
+    return F.floor(F.log2(F.round("rank", 6))).cast("int").alias("band")
+
+
 def liveness_by_rank(ranks: DataFrame, status: DataFrame) -> DataFrame:
     """Alive share per band ``floor(log2(round(rank, 6)))`` of PageRank."""
-    band = F.floor(F.log2(F.round("rank", 6))).cast("int")
-    joined = ranks.select("id", band.alias("band")).join(status.select("id", "is_alive"), "id")
+    joined = ranks.select("id", rank_band()).join(status.select("id", "is_alive"), "id")
     out = joined.groupBy("band").agg(
         F.count("*").alias("n_vertices"),
         F.count("is_alive").alias("n_probed"),

@@ -12,6 +12,8 @@ from webhealth.operators import health as HL
 from webhealth.operators.graph import hit_risk
 from webhealth.operators.liveness import FIRST_CAMPAIGN, last_outcomes
 from webhealth.operators.redirects import redirect_ends, redirects, with_sites
+from webhealth.operators.survival import lifetimes
+from webhealth.operators.survival import site_survival as survival_by_band
 from webhealth.operators.util import materialize
 from webhealth.plans.context import Pipeline
 
@@ -102,3 +104,14 @@ def redirect_targets(spark: SparkSession, data_dir: str, campaign: str = FIRST_C
     hosts = ends.select(F.explode(F.array("url_host", "final_host")).alias("host"))
     verdicts = p.final.where(F.col("campaign") == campaign)
     return with_sites(ends, D.apex_lookup(hosts, p.rules), verdicts)
+
+
+def site_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sites still alive after each 30 days from their first capture, by importance."""
+    p = Pipeline(spark, data_dir)
+    hosts = (p.index.select(host_of("url").alias("host"), "ts").groupBy("host")
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    captures = D.with_apex(hosts, "host", "name", D.apex_lookup(hosts, p.rules)).select(
+        "name", F.explode(F.array("first", "last")).alias("ts"))
+    verdicts = p.final.select("name", "is_alive", F.col("last_probed_at").alias("ts"))
+    return survival_by_band(p.ranks.select("name", HL.rank_band()).join(lifetimes(captures, verdicts), "name"))
