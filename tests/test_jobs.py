@@ -138,7 +138,9 @@ def test_crawl_job_writes_every_export(spark, sf0001, scratch_dir):
     groups = tables.read_groups(spark, f"{out}/groups").collect()
     sizes = [g["size"] for g in groups]
     assert sizes == sorted(sizes, reverse=True) and sum(sizes) == n
-    assert spark.read.parquet(f"{out}/quarantine").count() >= 0
+    cut = p.records.where("length(block) != content_length").select("record_id").distinct()
+    found = spark.read.parquet(f"{out}/quarantine")
+    assert {r["record_id"] for r in cut.collect()} <= {r["record_id"] for r in found.collect()}
 
 
 def test_liveness_merge_is_idempotent(spark, scratch_dir):
