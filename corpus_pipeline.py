@@ -14,31 +14,42 @@ from webhealth.llm import decontaminate, packing, pseudonyms, simhash, toxicity
 from webhealth.session import fresh_path
 
 
+#: Names a row by its id and text, so that rows which share an id are judged apart; null ids come last.
+ROW = "_row"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                         F.md5(F.col("text").cast("binary")).alias("text")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that the learned lexicon finds toxic; others and null ids stay."""
+    """Leave out rows whose text the learned lexicon finds toxic, also those without an id."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~toxicity.held_out())
-    toxic = (toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
-             .where("toxicity >= 0.5").select("doc_id").distinct())
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = with_rows(docs)
+    toxic = (toxicity.score_toxicity(rows, toxicity.learn_lexicon(docs, labels), ROW)
+             .where("toxicity >= 0.5").select(ROW).distinct())
+    return rows.join(toxic, ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates.
+    """Keep one row, that with the smallest id, of each group of near duplicates.
 
-    Rows that repeat both id and text count once.
+    Rows without an id are compared, too; one stays only if its whole group has no id.
     """
-    kept = (simhash.near_duplicates(docs).where("doc_id = component_id or doc_id is null")
-            .select("doc_id").distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    rows = with_rows(docs)
+    kept = (simhash.near_duplicates(rows, ROW).where("doc_id = component_id")
+            .select(F.col("doc_id").alias(ROW)).distinct())
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents of which benchmark passages make up a twentieth or more."""
+    """Leave out rows of which benchmark passages make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = (decontaminate.contamination(docs, benchmark).where("contaminated")
-             .select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_rows(docs)
+    found = (decontaminate.contamination(rows, benchmark, ROW).where("contaminated")
+             .select(ROW).distinct())
+    return rows.join(found, ROW, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
