@@ -21,11 +21,13 @@ from webhealth.operators import health as HL
 from webhealth.operators import liveness as L
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
-from webhealth.operators.util import materialize
+from webhealth.operators.util import broadcast_if_small, materialize
 from webhealth.plans.index import current_index
 from webhealth.sources import store, tables
 from webhealth.sources.suffix_list import bundled_rule_lines
 
+#: Hosts with their sites that are broadcast to the pages (about 100 bytes each).
+MAX_BROADCAST_HOSTS = 500_000
 
 # Materialised stages shared by the jobs of one Spark application: a stage
 # built from the same input files (same paths, sizes and modification
@@ -170,6 +172,17 @@ class Pipeline:
             return materialize(D.crawled_domains(pages, D.apex_lookup(hosts, self.rules)))
         return self._shared("crawled", self.crawl_inputs, (), build)
 
+    @cached_property
+    def site_texts(self) -> DataFrame:
+        """``name, text``: the visible text of each page with the site it belongs to.
+
+        Copies of a record are still present.
+        """
+        hosts = self.index.select(host_of("url").alias("host")).distinct()
+        sites = broadcast_if_small(D.apex_lookup(hosts, self.rules).where("apex is not null"), MAX_BROADCAST_HOSTS)
+        texts = P.page_text(self.page_copies).select(host_of("url").alias("host"), "text")
+        return texts.join(sites, "host").select(F.col("apex").alias("name"), "text")
+
     # --- liveness ------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:

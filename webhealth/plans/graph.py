@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webhealth.operators import communities as C
+from webhealth.operators import domains as D
 from webhealth.operators import graph as G
+from webhealth.operators import records as R
 from webhealth.operators.bow_tie import bow_tie as parts_of_bow_tie
 from webhealth.operators.centrality import harmonic_centrality
 from webhealth.operators.cohesion import community_cohesion as cohesion
+from webhealth.operators.growing import GrowingGraph
+from webhealth.operators.growing import communities_by_crawl as merged_by_crawl
+from webhealth.operators.mirrors import mirror_sites as sites_with_mirrors
 from webhealth.operators.modularity import modularity_communities as merged_communities
+from webhealth.operators.topics import community_topics as telling_words
 from webhealth.operators.util import materialize, top_k
 from webhealth.plans.context import Pipeline
 from webhealth.session import input_key, work_path
@@ -66,6 +72,31 @@ def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion(C.community_subgraph(p.graph.edges, p.communities), p.communities)
 
 
+def community_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each community's sites apart from all others."""
+    p = Pipeline(spark, data_dir)
+    return telling_words(p.site_texts, p.communities, k)
+
+
+def mirror_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose pages are nearly those of another site."""
+    return sites_with_mirrors(Pipeline(spark, data_dir).site_texts)
+
+
+def pairs_by_crawl(p: Pipeline) -> DataFrame:
+    """``crawl, src_domain, dst_domain``: the distinct links between sites in each crawl."""
+    return materialize(D.external_pairs(D.domain_pairs(p.crawl_host_pairs, p.apex))
+                       .select("crawl", "src_domain", "dst_domain").distinct())
+
+
+def communities_by_crawl(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+    """Communities of all links known after each crawl; only crawls not merged before are computed."""
+    p = Pipeline(spark, data_dir)
+    crawls = [r["crawl"] for r in R.html_entries(p.index).select("crawl").distinct().collect()]
+    graph = GrowingGraph(spark, work_path(spark, "growing", input_key(data_dir)), rounds)
+    return merged_by_crawl(graph, crawls, pairs_by_crawl(p))
+
+
 def lpa_round_changes(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
     """Labels changed and labels left after each round, without stopping early."""
     trace: list = []
@@ -167,11 +198,9 @@ def community_stability(spark: SparkSession, data_dir: str, rounds: int = 5) ->
     ``community_purity``, all crawl pairs in one grouped aggregation.
     """
     from webhealth.functions.urls import sha1_hex
-    from webhealth.operators import domains as D
 
     p = Pipeline(spark, data_dir)
-    crawl_pairs = materialize(D.external_pairs(D.domain_pairs(p.crawl_host_pairs, p.apex))
-                              .select("crawl", "src_domain", "dst_domain").distinct())
+    crawl_pairs = pairs_by_crawl(p)
 
     def vid(name_col: str):
         return F.concat(F.col("crawl"), F.lit("/"), sha1_hex(name_col))
