@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from builders import RECORD_SCHEMA, page
+from pyspark.sql import functions as F
+
 from webhealth.operators import domains as D
 from webhealth.operators import records as R
 from webhealth.plans import history
@@ -37,6 +40,26 @@ def test_history_equals_plain_counts_and_merges_once(spark, sf0001, scratch_dir)
     assert again == got
 
 
+def test_all_new_crawls_are_read_in_one_pass(spark, scratch_dir, monkeypatch):
+    """Pages made up for this test; each is decoded once, however many crawls are merged."""
+    rows = [page(f"r{i}", f"http://s{i}.com/", f'<a href="http://t{i}.com/">x</a>',
+                 warc_file=f"C-{i % 3}/seg/a.warc.gz") for i in range(9)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch_dir}/warc_records.parquet")
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(url):
+        decoded.add(1)
+        return url
+
+    extract = history.P.extract_links
+    count = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(history.P, "extract_links", lambda pages: extract(pages.withColumn("url", count("url"))))
+    p = Pipeline(spark, scratch_dir)
+    assert history.merge_crawls(p, f"{scratch_dir}/links") == ["C-0", "C-1", "C-2"]
+    assert decoded.value == len(rows)
+    assert history.read_history(spark, f"{scratch_dir}/links").count() == len(rows)
+
+
 def test_states_of_missing_links(spark, scratch_dir):
     links = [("c1", "a.t", "b.t", 3), ("c2", "a.t", "b.t", 1), ("c1", "a.t", "x.t", 2), ("c1", "z.t", "b.t", 1)]
     for crawl in ("c2", "c1"):

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from webhealth.functions.urls import host_of
 from webhealth.operators import domains as D
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
+from webhealth.operators.util import materialize
 from webhealth.plans.context import Pipeline
 from webhealth.session import input_key, work_path
 from webhealth.sources import store, tables
@@ -39,38 +42,45 @@ def merged_crawls(spark: SparkSession, table_path: str) -> dict[str, dict]:
 
 
 def crawl_links(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """``src_domain, dst_domain, n_links``: external links of the records, copies counted once."""
+    """``crawl, src_domain, dst_domain, n_links``: external links of the records, copies counted once."""
     links = P.link_hosts(P.extract_links(P.decode_pages(records, distinct=False)))
-    hosts = (links.select("record_id", "pos", "src_host", "dst_host").distinct()
-             .groupBy("src_host", "dst_host").agg(F.count("*").alias("n")))
+    # Stored, as both the hosts' domains and the pairs are read from it.
+    hosts = materialize(links.select("record_id", "pos", "crawl", "src_host", "dst_host").distinct()
+                        .groupBy("crawl", "src_host", "dst_host").agg(F.count("*").alias("n")))
     pairs = D.external_pairs(D.domain_pairs(hosts, D.link_apex_table(hosts, rules)))
-    return pairs.groupBy("src_domain", "dst_domain").agg(F.sum("n").alias("n_links"))
+    return pairs.groupBy("crawl", "src_domain", "dst_domain").agg(F.sum("n").alias("n_links"))
 
 
 def merge_crawls(p: Pipeline, table_path: str) -> list[str]:
-    """Merge the crawls that are new, or whose pages or suffix rules changed; returns their ids."""
+    """Merge the crawls that are new, or whose pages or suffix rules changed; returns their ids.
+
+    The pages of all of them are read in one pass; then each crawl is merged by itself.
+    """
     spark = p.spark
     rules = store.signature(spark, tables.table_path(p.data_dir, "suffix_rules"))
     pages = R.html_entries(p.index).select("crawl", "url", "record_id")
     state = pages.groupBy("crawl").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("record_id").cast("decimal(20,0)")).alias("ids"))
-    done, merged = merged_crawls(spark, table_path), []
+    done, versions = merged_crawls(spark, table_path), {}
     for row in sorted(state.collect()):
-        crawl, version = row["crawl"], input_key("/" + repr((row["n"], row["ids"], rules)))
-        if done.get(crawl, {}).get("version") == version:
-            continue
+        version = input_key("/" + repr((row["n"], row["ids"], rules)))
+        if done.get(row["crawl"], {}).get("version") != version:
+            versions[row["crawl"]] = version
+    if not versions:
+        return []
+    # The prefixes are pushed down to the scan, which then skips other crawls' row groups.
+    records = p.records.where(reduce(or_, [F.col("warc_file").startswith(f"{c}/") for c in versions]))
+    links = materialize(crawl_links(records, p.rules))
+    hosts = pages.where(F.col("crawl").isin(*versions)).select("crawl", host_of("url").alias("host")).distinct()
+    sites = materialize(D.with_apex(hosts, "host", "name", D.apex_lookup(hosts, p.rules))
+                        .select("crawl", "name").distinct())
+    for crawl, version in versions.items():
         folder = f"{table_path}/data/{uuid.uuid4().hex}"
-        # The prefix is pushed down to the scan, which then skips other crawls' row groups.
-        records = p.records.where(F.col("warc_file").startswith(f"{crawl}/"))
-        (crawl_links(records, p.rules).select(F.lit(crawl).alias("crawl"), "*")
-         .write.parquet(f"{folder}/links"))
-        hosts = pages.where(F.col("crawl") == crawl).select("crawl", host_of("url").alias("host")).distinct()
-        (D.with_apex(hosts, "host", "name", D.apex_lookup(hosts, p.rules)).select("crawl", "name")
-         .distinct().write.parquet(f"{folder}/sites"))
+        links.where(F.col("crawl") == crawl).write.parquet(f"{folder}/links")
+        sites.where(F.col("crawl") == crawl).write.parquet(f"{folder}/sites")
         store.write_marker(spark, f"{table_path}/crawls/{input_key('/' + crawl)}", json.dumps(
             {"crawl": crawl, "version": version, "folder": folder}))
-        merged.append(crawl)
-    return merged
+    return list(versions)
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
