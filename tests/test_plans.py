@@ -76,6 +76,14 @@ def test_lpa_round_moves_only_votes(spark):
     assert "Bucketed: true" in plan
 
 
+def test_rounds_send_no_state_through_the_driver(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small = spark.createDataFrame([("a", 1)], "id string, n int")
+    with shuffle_partitions(spark, 4):
+        assert "Broadcast" not in _plan(small.join(small.select("id"), "id"))
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
 def test_link_table_is_shuffled_once_for_link_pairs(spark):
     rules = D.parse_suffix_rules(spark.createDataFrame(T.rule_lines("test"), "line_no int, line string"))
     links = P.link_hosts(P.extract_links(_pages(spark)))
