@@ -13,8 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webhealth.operators.graph import build_graph
-from webhealth.operators.util import materialize
+from webhealth.operators.graph import SplitEdges, build_graph
+from webhealth.operators.util import KeyedTable, bucket_count, materialize, shuffle_partitions
 from webhealth.session import fresh_path
 from webhealth.sources import store
 
@@ -29,29 +29,40 @@ def grow_labels(old: DataFrame, edges: DataFrame, added: DataFrame, names: DataF
     ``old`` holds ``id, name, labels`` before, with the label at the start and after each round.
     ``edges`` are all edges, those added included, and ``names`` (``id, name``) their new ends.
     """
+    spark = old.sparkSession
     both = edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr")).union(
         edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr")))
     # A new vertex has no stored labels but its first one; all others are computed below.
     fresh = names.join(old, "id", "left_anti").select("id", "name", F.array("id").alias("labels"))
-    vertices = materialize(old.unionByName(fresh))
     touched = materialize(added.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
-    changed = old.sparkSession.createDataFrame([], "id string, label string")
+    changed = spark.createDataFrame([], "id string, label string")
     changes, computed = [], 0
-    for number in range(1, rounds + 1):
-        near = changed.select(F.col("id").alias("nbr")).join(both, "nbr").select("id")
-        active = touched.union(near).distinct()
-        before = (vertices.select("id", F.get("labels", F.lit(number - 1)).alias("stored"))
-                  .join(changed, "id", "left")
-                  .select(F.col("id").alias("nbr"), F.coalesce("label", "stored").alias("label")))
-        tally = (both.join(active, "id", "left_semi").join(before, "nbr")
-                 .groupBy("id", "label").agg(F.count("*").alias("n")))
-        now = materialize(tally.groupBy("id").agg(
-            F.min_by("label", F.struct((-F.col("n")).alias("fewer"), F.col("label"))).alias("label")))
-        computed += now.count()
-        stored = vertices.select("id", F.get("labels", F.lit(number)).alias("stored"))
-        changed = materialize(now.join(stored, "id").where(~F.col("label").eqNullSafe(F.col("stored")))
-                              .select("id", "label"))
-        changes.append(changed.select("id", F.lit(number).alias("round"), "label"))
+    total = 2 * edges.count()
+    n = bucket_count(spark, total)
+    with shuffle_partitions(spark, n):
+        # Both stay where they are in all rounds; only edges of active vertices move.
+        links = SplitEdges(both, "id", "nbr", "growing", n, total=total)
+        grown = KeyedTable(old.unionByName(fresh), "id", "grown", n)
+        vertices = grown.df
+        try:
+            for number in range(1, rounds + 1):
+                near = links.join_state(changed, "id", []).select(F.col("nbr").alias("id"))
+                active = materialize(touched.union(near).distinct())
+                before = (vertices.select("id", F.get("labels", F.lit(number - 1)).alias("stored"))
+                          .join(changed, "id", "left")
+                          .select(F.col("id").alias("nbr"), F.coalesce("label", "stored").alias("label")))
+                tally = (links.join_state(active, "id", []).join(before, "nbr")
+                         .groupBy("id", "label").agg(F.count("*").alias("n")))
+                now = materialize(tally.groupBy("id").agg(
+                    F.min_by("label", F.struct((-F.col("n")).alias("fewer"), F.col("label"))).alias("label")))
+                computed += now.count()
+                stored = vertices.select("id", F.get("labels", F.lit(number)).alias("stored"))
+                changed = materialize(now.join(stored, "id")
+                                      .where(~F.col("label").eqNullSafe(F.col("stored"))).select("id", "label"))
+                changes.append(changed.select("id", F.lit(number).alias("round"), "label"))
+        finally:
+            links.drop()
+    vertices = grown.release()
     if not changes:
         return vertices, 0
     every = changes[0]
