@@ -18,16 +18,16 @@ def community_topics(texts: DataFrame, communities: DataFrame, k: int = 10) -> D
     """
     members = communities.select("name", "label")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    # A page without words keeps its site, with a null word.
-    found = materialize(texts.select("name", F.explode_outer(words).alias("word")).distinct()
-                        .join(members, "name"))
-    sites = found.select("name", "label").distinct()
-    uses = (found.where(F.col("word").isNotNull()).groupBy("label", "word")
-            .agg(F.count("*").alias("n_sites")))
+    # Each site also has a null word, which counts the sites of a community.
+    found = texts.select("name", F.explode(F.array_append(F.coalesce(words, F.array().cast("array<string>")),
+                                                          F.lit(None).cast("string"))).alias("word")).distinct()
+    counts = materialize(found.join(members, "name").groupBy("label", "word").agg(F.count("*").alias("n_sites")))
+    uses = counts.where(F.col("word").isNotNull())
     anywhere = uses.groupBy("word").agg(F.sum("n_sites").alias("n_anywhere"))
-    sizes = sites.groupBy("label").agg(F.count("*").alias("size"))
+    sizes = counts.where(F.col("word").isNull()).select("label", F.col("n_sites").alias("size"))
+    n_all = sizes.agg(F.sum("size")).first()[0] or 1
     p = F.col("n_sites") / F.col("size")
-    score = F.round(p * F.ln(p / (F.col("n_anywhere") / F.lit(max(1, sites.count())))), 9)
+    score = F.round(p * F.ln(p / (F.col("n_anywhere") / F.lit(n_all))), 9)
     order = Window.partitionBy("label").orderBy(F.desc("score"), "word")
     return (uses.join(anywhere, "word").join(sizes, "label").withColumn("score", score)
             .where("score > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
