@@ -101,3 +101,8 @@ def test_link_table_is_shuffled_once_for_link_pairs(spark):
     assert "hashpartitioning(src_host" in plan
     top_join = plan.split("SortMergeJoin")[1].split("\n")[0]
     assert "src_host" in top_join and "dst_host" in top_join
+
+
+def test_hrefs_are_taken_once(spark):
+    plan = _plan(P.link_hosts(P.extract_links(_pages(spark))))
+    assert plan.count("^href") == 1
