@@ -106,3 +106,12 @@ def test_link_table_is_shuffled_once_for_link_pairs(spark):
 def test_hrefs_are_taken_once(spark):
     plan = _plan(P.link_hosts(P.extract_links(_pages(spark))))
     assert plan.count("^href") == 1
+
+
+def test_hosts_are_shuffled_once_for_their_apex(spark):
+    rules = D.parse_suffix_rules(spark.createDataFrame(T.rule_lines("test"), "line_no int, line string"))
+    hosts = spark.createDataFrame([("www.a.test",), ("10.0.0.1",), ("b.nowhere",), ("test",)], "host string")
+    apex = D.apex_lookup(hosts, rules)
+    assert _plan(apex).count("hashpartitioning(host") == 1
+    assert {tuple(r) for r in apex.collect()} == {
+        ("www.a.test", "a.test"), ("10.0.0.1", None), ("b.nowhere", None), ("test", None)}
