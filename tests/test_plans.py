@@ -12,7 +12,7 @@ from webhealth.operators import graph as G
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
 from webhealth.operators.util import KeyedTable, shuffle_partitions
-from webhealth.plans import crawl, jobs
+from webhealth.plans import classifier, crawl, jobs
 from webhealth.plans.context import Pipeline
 
 
@@ -115,3 +115,24 @@ def test_hosts_are_shuffled_once_for_their_apex(spark):
     assert _plan(apex).count("hashpartitioning(host") == 1
     assert {tuple(r) for r in apex.collect()} == {
         ("www.a.test", "a.test"), ("10.0.0.1", None), ("b.nowhere", None), ("test", None)}
+
+
+def _crawl_folder(spark, folder):
+    """Tables of a small invented crawl, its probes and checked sites."""
+    pages = [T.page(f"r{i}", f"http://s{i}.test/", f"<a href='http://s{(i + 1) % 6}.test/'>x</a>") for i in range(6)]
+    for name, rows, schema in (
+            ("warc_records", pages, T.RECORD_SCHEMA),
+            ("suffix_rules", T.rule_lines("test"), "line_no int, line string"),
+            ("probe_attempts", [T.attempt(i, f"s{i}.test", 200 if i % 2 else 404) for i in range(6)], T.ATTEMPT_SCHEMA),
+            ("verified_sites", [(f"s{i}.test", T.T0, bool(i % 2)) for i in range(6)],
+             "name string, verified_at timestamp, is_alive boolean")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stages_and_features_are_stored_without_broadcasts(spark, scratch_dir):
+    folder = _crawl_folder(spark, scratch_dir)
+    setting = lambda: spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert Pipeline(spark, folder)._shared("setting", (), (scratch_dir,), setting) == "-1" != setting()
+    scored = classifier.liveness_classifier(spark, folder)
+    assert "Join" not in _plan(scored) and scored.count() == 6

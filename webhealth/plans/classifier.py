@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from webhealth.functions.urls import sha1_hex
 from webhealth.operators import liveness as L
+from webhealth.operators.util import materialize, shuffled_joins
 from webhealth.plans.context import Pipeline
 from webhealth.sources import tables
 
@@ -89,6 +90,8 @@ def liveness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, p_alive`` for every name with a verdict in the first campaign."""
     p = Pipeline(spark, data_dir)
     features = feature_table(p, tables.verified_sites(spark, data_dir))
+    with shuffled_joins(spark):  # stored, as training and scoring read it many times
+        features = materialize(features)
     cols = [c for c in features.columns if c not in ("name", "label")]
     train = features.where(F.col("label").isNotNull() & ~is_holdout("name"))
     classes = {r[0] for r in train.select("label").distinct().collect()}
