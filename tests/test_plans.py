@@ -12,7 +12,7 @@ from webhealth.operators import graph as G
 from webhealth.operators import pages as P
 from webhealth.operators import records as R
 from webhealth.operators.util import KeyedTable, shuffle_partitions
-from webhealth.plans import classifier, crawl, jobs
+from webhealth.plans import classifier, crawl, health, jobs
 from webhealth.plans.context import Pipeline
 
 
@@ -136,3 +136,8 @@ def test_stages_and_features_are_stored_without_broadcasts(spark, scratch_dir):
     assert Pipeline(spark, folder)._shared("setting", (), (scratch_dir,), setting) == "-1" != setting()
     scored = classifier.liveness_classifier(spark, folder)
     assert "Join" not in _plan(scored) and scored.count() == 6
+
+
+def test_lifetimes_are_stored_without_broadcasts(spark, scratch_dir):
+    curves = health.site_survival(spark, _crawl_folder(spark, scratch_dir))
+    assert "Join" not in _plan(curves) and curves.count() > 0

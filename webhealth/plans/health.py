@@ -14,7 +14,7 @@ from webhealth.operators.liveness import FIRST_CAMPAIGN, last_outcomes
 from webhealth.operators.redirects import redirect_ends, redirects, with_sites
 from webhealth.operators.survival import lifetimes
 from webhealth.operators.survival import site_survival as survival_by_band
-from webhealth.operators.util import materialize
+from webhealth.operators.util import materialize, shuffled_joins
 from webhealth.plans.context import Pipeline
 
 LAST_CAMPAIGN = "2021-10"
@@ -114,4 +114,7 @@ def site_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = D.with_apex(hosts, "host", "name", D.apex_lookup(hosts, p.rules)).select(
         "name", F.explode(F.array("first", "last")).alias("ts"))
     verdicts = p.final.select("name", "is_alive", F.col("last_probed_at").alias("ts"))
-    return survival_by_band(p.ranks.select("name", HL.rank_band()).join(lifetimes(captures, verdicts), "name"))
+    lives = p.ranks.select("name", HL.rank_band()).join(lifetimes(captures, verdicts), "name")
+    with shuffled_joins(spark):
+        lives = materialize(lives.select("band", "a", "b"))
+    return survival_by_band(lives)
