@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
+from webhealth.operators import mirrors
 from webhealth.operators.mirrors import mirror_sites
 from webhealth.operators.topics import community_topics
 
@@ -43,6 +45,15 @@ def test_mirrors_have_exact_similarities(spark):
     assert mirror_sites(spark.createDataFrame([], TEXTS)).count() == 0
 
 
+def test_phrases_are_shuffled_only_to_compare_pairs(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    pages = mirrors.page_phrases(spark.createDataFrame([("a", "1 2 3 4 5 6"), ("b", "1 2 3 4 5 6 7")], TEXTS))
+    assert "Exchange" not in plan(pages)
+    similar = mirrors._similar(spark.createDataFrame([("a", "b")], "a string, b string"), pages, 0.5)
+    assert len(re.findall(r"hashpartitioning\([^)]*phrase", plan(similar))) == 1
+    assert [tuple(r) for r in similar.collect()] == [("a", "b", 2 / 3)]
+
+
 def test_topics_equal_plain_python(spark):
     rng = random.Random(9)
     words = ["Été", "ruin", "ghost", "town", "gold", "ÄPFEL", "x1y", "don't", "the"]
